@@ -381,3 +381,32 @@ NOTIFICATION_DEDUP_SQL = """
 SELECT msg_id, any_value(publish_time) AS publish_time, any_value(payload) AS payload
 FROM notifications GROUP BY msg_id
 """
+
+_PARSED_MESSAGES = """
+WITH n AS (SELECT msg_id, any_value(publish_time) AS publish_time, any_value(payload) AS payload
+           FROM notifications GROUP BY msg_id),
+j AS (SELECT msg_id, publish_time, decode(payload) AS s FROM n),
+p AS (SELECT *, CASE WHEN json_valid(s) THEN json_type(s) = 'OBJECT' ELSE false END AS ok FROM j),
+f AS (
+  SELECT msg_id, publish_time, ok AS parse_ok,
+    CASE WHEN ok THEN CASE WHEN json_type(s, '$.aspect_type') = 'VARCHAR'
+                           THEN json_extract_string(s, '$.aspect_type') END END AS aspect_type,
+    CASE WHEN ok THEN CASE WHEN json_type(s, '$.object_type') = 'VARCHAR'
+                           THEN json_extract_string(s, '$.object_type') END END AS object_type,
+    CASE WHEN ok THEN CASE WHEN json_type(s, '$.object_id') IN ('UBIGINT', 'BIGINT')
+                           THEN TRY_CAST(json_extract(s, '$.object_id') AS BIGINT) END END AS object_id,
+    CASE WHEN ok THEN CASE WHEN json_type(s, '$.owner_id') IN ('UBIGINT', 'BIGINT')
+                           THEN TRY_CAST(json_extract(s, '$.owner_id') AS BIGINT) END END AS owner_id,
+    CASE WHEN ok THEN CASE WHEN json_type(s, '$.event_time') IN ('UBIGINT', 'BIGINT')
+                           THEN to_timestamp(TRY_CAST(json_extract(s, '$.event_time') AS BIGINT)) END END
+      AS event_time
+  FROM p)"""
+
+NOTIFICATION_FIELDS_SQL = _PARSED_MESSAGES + """
+SELECT msg_id, parse_ok, aspect_type, object_type, object_id, owner_id, event_time FROM f
+"""
+
+NOTIFIED_ACCOUNTS_SQL = _PARSED_MESSAGES + """
+SELECT owner_id, count(*) AS messages, max(publish_time) AS last_publish_time
+FROM f WHERE owner_id IS NOT NULL GROUP BY owner_id
+"""
