@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacekeeper.functions.calendar import batch_label, utc_iso_text
@@ -41,15 +41,15 @@ def earliest_file_rows(rows: DataFrame, order: Sequence[str], file_col: str = "b
     """Keep, for each id, only the rows of its earliest file by ``order``.
 
     ``order`` lists file-level columns, compared in turn (for example arrival time, then
-    name). All rows of the winning file stay, repeats included. The earliest file is a
-    minimum over a window per id -- an id sits in a handful of files, so no partition
-    grows with the data.
+    name). All rows of the winning file stay, repeats included. The earliest file per id
+    is a partial aggregation, so copies collapse before the shuffle; joining it back on
+    id lets adaptive execution split an id that holds a large share of the rows.
     """
     key = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(order)],
                    F.col(file_col).alias("file"))
-    first = F.min(key).over(Window.partitionBy("id"))
-    return (rows.withColumn("__first", first)
-            .where(F.col(file_col) == F.col("__first.file")).drop("__first"))
+    first = rows.groupBy(F.col("id").alias("__id")).agg(F.min(key).alias("__first"))
+    joined = rows.join(first, rows["id"].eqNullSafe(first["__id"]), "inner")
+    return joined.where(F.col(file_col) == F.col("__first.file")).drop("__id", "__first")
 
 
 def first_file_wins(staged: DataFrame, table: DataFrame) -> DataFrame:
