@@ -19,8 +19,9 @@ def _typed(v: Column, key: str, json_type: str, spark_type: str) -> Column:
     return F.when(is_type, F.variant_get(v, f"$.{key}", spark_type))
 
 
-def parse_payload(payload: Column) -> dict[str, Column]:
-    v = F.try_parse_json(payload.cast("string"))
+def parse_payload(v: Column) -> dict[str, Column]:
+    """Typed payload fields from the parsed payload ``v`` (a VARIANT column, NULL when
+    the payload was not valid JSON)."""
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     fields = {
         "aspect_type": _typed(v, "aspect_type", "STRING", "string"),
@@ -33,17 +34,25 @@ def parse_payload(payload: Column) -> dict[str, Column]:
             **{k: F.when(is_object, c) for k, c in fields.items()}}
 
 
+def with_parsed_payload(messages: DataFrame) -> DataFrame:
+    """Messages plus ``__v``, the payload parsed once (NULL for empty or broken JSON).
+
+    Parsing sits in its own projection so every field reads the same parsed value.
+    """
+    return messages.withColumn("__v", F.try_parse_json(F.col("payload").cast("string")))
+
+
 def notification_fields(notifications: DataFrame) -> DataFrame:
     """One row per message with its parsed payload fields."""
-    parsed = parse_payload(F.col("payload"))
-    return notification_dedup(notifications).select(
+    parsed = parse_payload(F.col("__v"))
+    return with_parsed_payload(notification_dedup(notifications)).select(
         "msg_id", *[c.alias(k) for k, c in parsed.items()])
 
 
 def notified_accounts(notifications: DataFrame) -> DataFrame:
     """Accounts a batch of messages wakes: messages with a readable integer owner."""
-    parsed = parse_payload(F.col("payload"))
-    owners = notification_dedup(notifications).select(
-        "msg_id", "publish_time", parsed["owner_id"].alias("owner_id"))
+    owner = parse_payload(F.col("__v"))["owner_id"]
+    owners = with_parsed_payload(notification_dedup(notifications)).select(
+        "msg_id", "publish_time", owner.alias("owner_id"))
     return owners.where(F.col("owner_id").isNotNull()).groupBy("owner_id").agg(
         F.count(F.lit(1)).alias("messages"), F.max("publish_time").alias("last_publish_time"))
