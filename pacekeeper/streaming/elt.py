@@ -66,3 +66,15 @@ def activity_elt_stream(spark: SparkSession, tables_dir: str, work_dir: str | No
                           read_table(spark, tables_dir, "cursor_log"), store, deployment)
     load_q.awaitTermination()
     return read_current(spark, deployment.summary, SUMMARY)
+
+
+def _elt_summary_sql() -> str:
+    from pacekeeper.plans.extract import EXTRACT_ACTIVITIES_SQL
+    from pacekeeper.plans.summaries import _summary_sql
+    whole = f"(SELECT * FROM activity_records UNION ALL SELECT * FROM ({EXTRACT_ACTIVITIES_SQL}))"
+    return _summary_sql(("Weekly", "Monthly"), source=whole)
+
+
+# Reference SQL (DuckDB): once both streams caught up, the summary covers the stored
+# table plus every row the extraction staged.
+ACTIVITY_ELT_STREAM_SQL = _elt_summary_sql()

@@ -83,3 +83,9 @@ def test_triggered_extraction_stages_once(spark, tables, tmp_path):
     assert_same_rows(got, rows_of_duck(duck(tables), extract.EXTRACT_ACTIVITIES_SQL))
     cursors = spark.read.parquet(folders.cursors)
     assert cursors.groupBy("athlete_id").count().where("count > 1").count() == 0
+
+
+def test_elt_stream_summary(spark, tables, tmp_path):
+    from pacekeeper.streaming import elt
+    got = rows_of_spark(elt.activity_elt_stream(spark, tables, str(tmp_path / "deploy")))
+    assert_same_rows(got, rows_of_duck(duck(tables), elt.ACTIVITY_ELT_STREAM_SQL))
