@@ -11,7 +11,10 @@ One pass serves every athlete at once:
    for a big athlete, so no athlete's rows funnel through one task;
 6. only after the staging write succeeded, each athlete's cursor advances to the ISO
    text of the latest end time it staged. Athletes with no new row, or no end time,
-   keep their cursor and get no cursor row.
+   keep their cursor and get no cursor row;
+7. last, the pass records the latest landing time it read, so the next pass scans only
+   raw rows landed since (a filter pushed down to the Parquet scan) instead of the
+   whole history.
 """
 
 from __future__ import annotations
@@ -42,11 +45,13 @@ class ExtractionFolders:
     staging: str
     cursors: str
     quarantine: str
+    fetch_log: str
 
     @classmethod
     def under(cls, root: str) -> "ExtractionFolders":
         root = root.rstrip("/")
-        return cls(f"{root}/staging", f"{root}/cursors", f"{root}/quarantine")
+        return cls(f"{root}/staging", f"{root}/cursors", f"{root}/quarantine",
+                   f"{root}/fetch_log")
 
 
 @dataclass
@@ -73,6 +78,23 @@ def staged_ids(spark: SparkSession, folders: ExtractionFolders) -> DataFrame:
         return spark.createDataFrame([], "id bigint")
 
 
+FETCH_LOG = "run_id long, max_fetched_at timestamp, written_at timestamp"
+
+
+def fetch_watermark(spark: SparkSession, folders: ExtractionFolders) -> int | None:
+    """Latest landing time (epoch microseconds) that a completed pass has read, or None
+    before the first pass.
+
+    Only ids fetched at or after it can have a new current record, so a pass reads the
+    raw table from there on; the bound is a literal that reaches the Parquet scan.
+    """
+    try:
+        log = spark.read.schema(FETCH_LOG).parquet(folders.fetch_log)
+    except AnalysisException:
+        return None
+    return log.agg(F.max(F.unix_micros("max_fetched_at"))).first()[0]
+
+
 def new_run_id() -> int:
     """A run id that grows with time (microseconds since the epoch)."""
     return time.time_ns() // 1000
@@ -81,15 +103,21 @@ def new_run_id() -> int:
 def extraction_pass(spark: SparkSession, raw: DataFrame, cursor_log: DataFrame,
                     table: DataFrame, folders: ExtractionFolders,
                     run_id: int | None = None, skip_staged: bool = True,
-                    after_staging: Callable[[int], None] | None = None) -> ExtractionResult:
+                    after_staging: Callable[[int], None] | None = None,
+                    incremental_fetch: bool = True) -> ExtractionResult:
     """Run one extraction pass; see the module documentation for the steps.
 
     ``after_staging`` is called between the staging write and the cursor write (for
     monitoring); if it raises, the cursor is not saved and a rerun stages the same rows
-    again under a new run id.
+    again under a new run id. With ``incremental_fetch`` the pass reads only raw rows
+    landed at or after the fetch watermark of the last completed pass (the whole table
+    on the first pass) and records its own watermark after the cursor.
     """
     run_id = run_id or new_run_id()
     cursors = cursor.current_cursors(saved_cursor_log(spark, folders, cursor_log))
+    watermark = fetch_watermark(spark, folders) if incremental_fetch else None
+    if watermark is not None:
+        raw = raw.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(watermark)))
     current = dedup.current_records(raw)
     fetched = cursor.after_cursor(current, cursors)
 
@@ -134,6 +162,12 @@ def extraction_pass(spark: SparkSession, raw: DataFrame, cursor_log: DataFrame,
                     .where(~F.col("last_activity_dt").eqNullSafe(F.col("previous")))
                     .drop("previous"))
         advanced.write.mode("append").parquet(folders.cursors)
+    if incremental_fetch:
+        (raw.agg(F.max("fetched_at").alias("max_fetched_at"))
+         .where(F.col("max_fetched_at").isNotNull())
+         .select(F.lit(run_id).cast("long").alias("run_id"), "max_fetched_at",
+                 F.current_timestamp().alias("written_at"))
+         .write.mode("append").parquet(folders.fetch_log))
     return ExtractionResult(run_id, fixed.select(*ACTIVITY_COLUMNS), batches, cursors)
 
 

@@ -89,3 +89,23 @@ def test_elt_stream_summary(spark, tables, tmp_path):
     from pacekeeper.streaming import elt
     got = rows_of_spark(elt.activity_elt_stream(spark, tables, str(tmp_path / "deploy")))
     assert_same_rows(got, rows_of_duck(duck(tables), elt.ACTIVITY_ELT_STREAM_SQL))
+
+
+def test_incremental_fetch_matches_full_rescan(spark, tables, tmp_path):
+    """Two passes with raw rows landing in between: reading only rows landed since the
+    last pass stages exactly what rescanning the whole raw table would."""
+    raw = read_table(spark, tables, "raw_activities")
+    bound = raw.select(F.percentile_approx(F.unix_micros("fetched_at"), 0.5)).first()[0]
+    early = raw.where(F.unix_micros("fetched_at") < bound)
+    cursor_log = read_table(spark, tables, "cursor_log")
+    table = read_table(spark, tables, "activity_records")
+    staged = {}
+    for mode in (True, False):
+        folders = ExtractionFolders.under(str(tmp_path / f"incremental-{mode}"))
+        extract.extraction_pass(spark, early, cursor_log, table, folders, incremental_fetch=mode)
+        extract.extraction_pass(spark, raw, cursor_log, table, folders, incremental_fetch=mode)
+        staged[mode] = rows_of_spark(notifications.read_staged_rows(spark, folders.staging))
+    assert len(staged[True]) > 0
+    assert_same_rows(staged[True], staged[False])
+    plan = raw.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(bound)))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(fetched_at" in plan
