@@ -152,3 +152,18 @@ def approx_distinct_ids_per_month(activities: DataFrame, rsd: float = 0.01) -> D
     return grouped.select(
         "month", "total_runs",
         F.least(F.col("approx"), F.col("total_runs")).cast("double").alias("approx_distinct_ids"))
+
+
+def sport_mix_by_month(records: DataFrame) -> DataFrame:
+    """Activities and kilometres per calendar month and sport.
+
+    The summary counts every activity as a run whatever its sport; this splits the same
+    totals by ``sport_type`` (NULL sport is its own group). Distance is added as the same
+    rounded units the summary uses.
+    """
+    month = month_start(utc_date(F.col("start_date")))
+    k = rounded_units(F.col("distance"), 1000, 100)
+    grouped = records.groupBy(month.alias("month"), "sport_type").agg(
+        F.count(F.lit(1)).alias("activities"), F.sum(k).alias("sum_k"))
+    return grouped.select("month", "sport_type", "activities",
+                          (F.col("sum_k") / F.lit(100.0)).alias("total_distance_km"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacekeeper.operators import audit, cursor, dedup, flatten, incremental, notifications, validate
-from pacekeeper.operators.summary import staging_projection
+from pacekeeper.operators.summary import sport_mix_by_month as sport_mix, staging_projection
 from pacekeeper.schemas import ACTIVITY_COLUMNS, BATCH_COLUMNS
 from pacekeeper.sources.staged import conform_staged, split_null_ids
 from pacekeeper.sources.tables import read_activity_table, read_table, table_path
@@ -156,6 +156,18 @@ def source_edits_not_applied(spark: SparkSession, tables_dir: str) -> DataFrame:
         _t(spark, tables_dir, "activity_records"))
 
 
+def upload_lag_by_athlete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per athlete: records, late uploads and lag in days between start and landing."""
+    return audit.upload_lag_by_athlete(dedup.current_records(_t(spark, tables_dir, "raw_activities")))
+
+
+def sport_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid current records per month and sport, with kilometres."""
+    current = dedup.current_records(_t(spark, tables_dir, "raw_activities"))
+    valid, _ = validate.split_valid_rejected(current)
+    return sport_mix(valid)
+
+
 def refresh_triggers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.refresh_triggers(_t(spark, tables_dir, "job_events"))
 
@@ -410,3 +422,22 @@ NOTIFIED_ACCOUNTS_SQL = _PARSED_MESSAGES + """
 SELECT owner_id, count(*) AS messages, max(publish_time) AS last_publish_time
 FROM f WHERE owner_id IS NOT NULL GROUP BY owner_id
 """
+
+UPLOAD_LAG_BY_ATHLETE_SQL = f"""
+WITH {_CURSORS},
+l AS (SELECT athlete_id, epoch_us(fetched_at) // 1000000 - epoch_us(start_date) // 1000000 AS lag
+      FROM rec WHERE start_date IS NOT NULL)
+SELECT athlete_id, count(*) AS records, count(*) FILTER (WHERE lag > 604800) AS late_records,
+       CAST(max(lag) AS DOUBLE) / 86400e0 AS max_lag_days,
+       CAST(sum(lag) AS DOUBLE) / CAST(count(*) AS DOUBLE) / 86400e0 AS mean_lag_days
+FROM l GROUP BY athlete_id
+"""
+
+SPORT_MIX_BY_MONTH_SQL = f"""
+WITH {_CURSORS}
+SELECT CAST(date_trunc('month', CAST(timezone('UTC', start_date) AS DATE)) AS DATE) AS month,
+       sport_type, count(*) AS activities,
+       CAST(sum(CAST(round(distance / 1e3 * 1e2) AS BIGINT)) AS DOUBLE) / 1e2 AS total_distance_km
+FROM rec WHERE {_VALID_RAW}
+GROUP BY ALL
+"""
