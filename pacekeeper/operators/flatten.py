@@ -4,21 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from pacekeeper.functions.activity import end_time, normalized_duration
 from pacekeeper.schemas import ACTIVITY_COLUMNS
 
 
-def coordinate_columns() -> list:
-    """Null-safe start/end latitude and longitude: a NULL struct or field gives NULL."""
-    return [F.col("start_latlng.lat").alias("start_latitude"),
-            F.col("start_latlng.lon").alias("start_longitude"),
-            F.col("end_latlng.lat").alias("end_latitude"),
-            F.col("end_latlng.lon").alias("end_longitude")]
+def _lat_lon(df: DataFrame | None, name: str) -> tuple:
+    """Latitude and longitude of a coordinate column: a struct with ``lat`` and ``lon``
+    fields, or a two-element ``[lat, lon]`` array as the activity service sends it.
+    A NULL value, a missing field or a short array gives NULL, never an error."""
+    if df is not None and isinstance(df.schema[name].dataType, ArrayType):
+        return F.get(F.col(name), 0), F.get(F.col(name), 1)
+    return F.col(f"{name}.lat"), F.col(f"{name}.lon")
+
+
+def coordinate_columns(df: DataFrame | None = None) -> list:
+    """Null-safe start/end latitude and longitude."""
+    start_lat, start_lon = _lat_lon(df, "start_latlng")
+    end_lat, end_lon = _lat_lon(df, "end_latlng")
+    return [start_lat.cast("double").alias("start_latitude"),
+            start_lon.cast("double").alias("start_longitude"),
+            end_lat.cast("double").alias("end_latitude"),
+            end_lon.cast("double").alias("end_longitude")]
 
 
 def nested_coordinates(raw: DataFrame) -> DataFrame:
-    return raw.select("id", "fetched_at", *coordinate_columns())
+    return raw.select("id", "fetched_at", *coordinate_columns(raw))
 
 
 def duration_end_time(raw: DataFrame) -> DataFrame:
@@ -34,7 +46,7 @@ def flatten_activities(raw: DataFrame) -> DataFrame:
     Callers pass validated rows; optional values that are missing become NULL.
     """
     time = normalized_duration(F.col("elapsed_time"))
-    start_lat, start_lon, end_lat, end_lon = coordinate_columns()
+    start_lat, start_lon, end_lat, end_lon = coordinate_columns(raw)
     return raw.select(
         F.col("id").cast("long").alias("id"), F.col("athlete_id").cast("long").alias("athlete_id"),
         F.col("distance").cast("double").alias("distance"), time.alias("time"),

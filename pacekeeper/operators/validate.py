@@ -53,3 +53,16 @@ def rejection_counts_by_field(raw: DataFrame) -> DataFrame:
                                F.coalesce(F.col(n), F.lit(0)).cast("long").alias("rows"))
                       for n in REQUIRED_FIELDS])
     return sums.select(F.inline(pairs))
+
+
+def fail_on_violation(raw: DataFrame) -> DataFrame:
+    """Pass raw rows through, failing the query at the first invalid one with a message
+    naming its id and violated fields (the all-or-nothing mode of extraction).
+
+    The check is a filter, so it runs for every row even when later projections drop
+    the columns it reads.
+    """
+    message = F.concat(F.lit("activity "), F.coalesce(F.col("id").cast("string"), F.lit("NULL")),
+                       F.lit(" misses required values: "),
+                       F.array_join(violated_fields(), ", "))
+    return raw.where(F.when(any_violation(), F.raise_error(message)).otherwise(F.lit(True)))

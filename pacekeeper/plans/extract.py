@@ -104,15 +104,20 @@ def extraction_pass(spark: SparkSession, raw: DataFrame, cursor_log: DataFrame,
                     table: DataFrame, folders: ExtractionFolders,
                     run_id: int | None = None, skip_staged: bool = True,
                     after_staging: Callable[[int], None] | None = None,
-                    incremental_fetch: bool = True) -> ExtractionResult:
+                    incremental_fetch: bool = True,
+                    on_invalid: str = "quarantine") -> ExtractionResult:
     """Run one extraction pass; see the module documentation for the steps.
 
     ``after_staging`` is called between the staging write and the cursor write (for
     monitoring); if it raises, the cursor is not saved and a rerun stages the same rows
     again under a new run id. With ``incremental_fetch`` the pass reads only raw rows
     landed at or after the fetch watermark of the last completed pass (the whole table
-    on the first pass) and records its own watermark after the cursor.
+    on the first pass) and records its own watermark after the cursor. ``on_invalid``
+    is ``"quarantine"`` (invalid records are set aside with their violated fields) or
+    ``"fail"`` (the pass stops before writing anything, naming the record and fields).
     """
+    if on_invalid not in ("quarantine", "fail"):
+        raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
     run_id = run_id or new_run_id()
     cursors = cursor.current_cursors(saved_cursor_log(spark, folders, cursor_log))
     watermark = fetch_watermark(spark, folders) if incremental_fetch else None
@@ -121,6 +126,8 @@ def extraction_pass(spark: SparkSession, raw: DataFrame, cursor_log: DataFrame,
     current = dedup.current_records(raw)
     fetched = cursor.after_cursor(current, cursors)
 
+    if on_invalid == "fail":
+        fetched = validate.fail_on_violation(fetched)
     valid, rejected = validate.split_valid_rejected(fetched)
     (rejected.select("id", "athlete_id", "fetched_at", "violations",
                      F.lit(run_id).alias("run_id"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from pacekeeper.schemas import ACTIVITY, ACTIVITY_COLUMNS
 
@@ -57,3 +57,25 @@ def read_staging_folder(spark: SparkSession, staging_root: str) -> DataFrame:
         *[F.col(c).cast(ACTIVITY[c].dataType).alias(c) for c in ACTIVITY_COLUMNS],
         rel.alias("batch_file"),
         F.col("_metadata.file_modification_time").alias("staged_at"))
+
+
+def read_foreign_staged(spark: SparkSession, path: str) -> DataFrame:
+    """Staged files written by another tool, conformed to the activity table's types.
+
+    Such writers store timestamps in nanoseconds, which Spark reads only as ``long``
+    (``spark.sql.legacy.parquet.nanosAsLong``), and turn integer columns holding NULLs
+    into doubles. Timestamps become ``timestamp_micros(ns div 1000)``; ``id``, ``time``
+    and ``athlete_id`` are cast back to ``long``.
+    """
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    df = spark.read.parquet(path)
+    cols = []
+    for f in ACTIVITY.fields:
+        if f.name not in df.columns:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
+        c = F.col(f.name)
+        if isinstance(f.dataType, TimestampType) and isinstance(df.schema[f.name].dataType, LongType):
+            c = F.timestamp_micros(F.floor(c / F.lit(1000)).cast("long"))
+        cols.append(c.cast(f.dataType).alias(f.name))
+    return df.select(*cols)

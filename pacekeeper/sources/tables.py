@@ -68,3 +68,12 @@ def read_activity_table(spark: SparkSession, location: str) -> DataFrame:
         df = spark.table(location)
     df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ACTIVITY.fields])
     return check_non_null_id(df).select(*ACTIVITY_COLUMNS)
+
+
+def read_landed_json(spark: SparkSession, path: str) -> DataFrame:
+    """Raw activity records landed as JSON lines, read with the raw schema.
+
+    Coordinates may be objects (``{"lat": .., "lon": ..}``); a record that does not
+    parse keeps NULL fields and is rejected later by the required-field check.
+    """
+    return spark.read.schema(TABLE_SCHEMAS["raw_activities"]).option("mode", "PERMISSIVE").json(path)
