@@ -109,3 +109,40 @@ def test_incremental_fetch_matches_full_rescan(spark, tables, tmp_path):
     assert_same_rows(staged[True], staged[False])
     plan = raw.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(bound)))._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(fetched_at" in plan
+
+
+def write_pieces(spark, tables_dir, name, folder, pieces):
+    """Write the given hash pieces (of four) of a table as new files in ``folder``."""
+    df = read_table(spark, tables_dir, name)
+    piece = F.pmod(F.xxhash64(*df.columns), F.lit(4))
+    df.where(piece.isin(pieces)).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_raw_stream_restart_with_new_files(spark, tables, tmp_path):
+    folder = str(tmp_path / "in" / "raw_activities.parquet")
+    staging, quarantine, ckpt = (str(tmp_path / p) for p in ("staging", "quarantine", "ckpt"))
+    write_pieces(spark, tables, "raw_activities", folder, [0, 1])
+    raw_stream.start_validate_flatten_stream(
+        stream_table(spark, str(tmp_path / "in"), "raw_activities"), staging, quarantine, ckpt
+    ).awaitTermination()
+    write_pieces(spark, tables, "raw_activities", folder, [2])
+    write_pieces(spark, tables, "raw_activities", folder, [3])
+    raw_stream.start_validate_flatten_stream(
+        stream_table(spark, str(tmp_path / "in"), "raw_activities", max_files_per_trigger=1),
+        staging, quarantine, ckpt).awaitTermination()
+    got = rows_of_spark(raw_stream.read_flattened(spark, staging))
+    assert_same_rows(got, rows_of_duck(duck(tables), reports.FLATTEN_ACTIVITIES_SQL))
+
+
+def test_summary_stream_takes_late_rows(spark, tables, tmp_path):
+    folder = str(tmp_path / "in" / "activity_records.parquet")
+    root, ckpt = str(tmp_path / "summary"), str(tmp_path / "ckpt")
+    write_pieces(spark, tables, "activity_records", folder, [0, 1, 2])
+    summary_stream.start_summary_stream(
+        stream_table(spark, str(tmp_path / "in"), "activity_records"), root, ckpt).awaitTermination()
+    # The last piece holds rows of periods already summarised; they must update them.
+    write_pieces(spark, tables, "activity_records", folder, [3])
+    summary_stream.start_summary_stream(
+        stream_table(spark, str(tmp_path / "in"), "activity_records"), root, ckpt).awaitTermination()
+    want = rows_of_duck(duck(tables), summaries.UNIFIED_SUMMARY_SQL)
+    assert_same_rows(rows_of_spark(read_current(spark, root, SUMMARY)), want)
