@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pacekeeper.functions.calendar import batch_label, utc_iso_text
 from pacekeeper.plans.reports import _CURSORS, _FLATTENED, _VALID_RAW
 from pacekeeper.operators import cursor, dedup, flatten, validate
-from pacekeeper.operators.incremental import not_stored
+from pacekeeper.operators.incremental import not_stored_incremental
 from pacekeeper.schemas import ACTIVITY_COLUMNS, CURSOR_LOG
 from pacekeeper.session import fresh_folder
 from pacekeeper.sources.tables import read_table
@@ -133,9 +133,9 @@ def extraction_pass(spark: SparkSession, raw: DataFrame, cursor_log: DataFrame,
                      F.lit(run_id).alias("run_id"))
      .write.mode("append").parquet(folders.quarantine))
 
-    rows = not_stored(flatten.flatten_activities(valid), table)
+    rows = not_stored_incremental(flatten.flatten_activities(valid), table)
     if skip_staged:
-        rows = not_stored(rows, staged_ids(spark, folders))
+        rows = not_stored_incremental(rows, staged_ids(spark, folders))
     fixed = rows.checkpoint(eager=True)
 
     per_athlete = fixed.groupBy("athlete_id").agg(

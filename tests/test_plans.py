@@ -68,3 +68,19 @@ def test_touched_refresh_range_reaches_scan(spark, data_root):
     recent = table.where(F.col("start_datetime") >= F.lit("2025-01-01").cast("timestamp"))
     text = plan_text(start_range_filter(table, touched_periods(recent)))
     assert "PushedFilters: [" in text and "GreaterThanOrEqual(start_datetime" in text
+
+
+def test_incremental_anti_join_never_shuffles_the_table(spark, data_root):
+    from pacekeeper.operators.incremental import not_stored_incremental
+    tables = f"{data_root}/sf0.1"
+    table = spark.read.parquet(f"{tables}/activity_records.parquet")
+    batch = spark.read.parquet(f"{tables}/staged_batches.parquet").where("athlete_id = 1000000007")
+    df = not_stored_incremental(batch.select("id"), table)
+    df.collect()
+    final = plan_text(df).split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
+    lines = final.splitlines()
+    semi = next(i for i, line in enumerate(lines) if "LeftSemi" in line)
+    scan = next(i for i, line in enumerate(lines)
+                if "FileScan" in line and "activity_records" in line)
+    assert "BroadcastHashJoin" in lines[semi]
+    assert not any("Exchange" in line for line in lines[semi:scan])
