@@ -69,13 +69,13 @@ def saved_cursor_log(spark: SparkSession, folders: ExtractionFolders, given: Dat
     return given.unionByName(spark.read.schema(CURSOR_LOG).parquet(folders.cursors))
 
 
-def staged_ids(spark: SparkSession, folders: ExtractionFolders) -> DataFrame:
-    """Ids already staged by earlier passes of this deployment."""
+def staged_ids(spark: SparkSession, folders: ExtractionFolders) -> DataFrame | None:
+    """Ids already staged by earlier passes of this deployment; None before the first."""
     from pacekeeper.sources.staged import read_staging_folder
     try:
         return read_staging_folder(spark, folders.staging).select("id")
     except AnalysisException:  # no batch staged yet
-        return spark.createDataFrame([], "id bigint")
+        return None
 
 
 FETCH_LOG = "run_id long, max_fetched_at timestamp, written_at timestamp"
@@ -134,8 +134,9 @@ def extraction_pass(spark: SparkSession, raw: DataFrame, cursor_log: DataFrame,
      .write.mode("append").parquet(folders.quarantine))
 
     rows = not_stored_incremental(flatten.flatten_activities(valid), table)
-    if skip_staged:
-        rows = not_stored_incremental(rows, staged_ids(spark, folders))
+    earlier = staged_ids(spark, folders) if skip_staged else None
+    if earlier is not None:
+        rows = not_stored_incremental(rows, earlier)
     fixed = rows.checkpoint(eager=True)
 
     per_athlete = fixed.groupBy("athlete_id").agg(
