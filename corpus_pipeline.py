@@ -8,18 +8,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pacekeeper.llm.common import broadcast_if_small, read_text_table
+from pacekeeper.llm.contamination import benchmark_matches
 from pacekeeper.llm.mixing import mix_documents
 from pacekeeper.llm.personal_data import redact
+from pacekeeper.llm.quality import with_quality
 from pacekeeper.llm.simhash import near_duplicate_groups
 from pacekeeper.session import fresh_folder
 from pacekeeper.sources.tables import table_path
 
 
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is in ``ids``."""
+    return docs.join(broadcast_if_small(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+
+
+def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that a language model trained on trusted text finds too unlikely."""
+    judged = with_quality(docs, read_text_table(spark, tables_dir, "labels"))
+    return judged.where("perplexity <= threshold").select("doc.*")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop near-duplicates: of each group, the document with the smallest id stays."""
     groups = near_duplicate_groups(docs, shingle_words=3)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, groups.where("doc_id != component_id"))
+
+
+def remove_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that hold a benchmark item."""
+    return without(docs, benchmark_matches(docs, read_text_table(spark, tables_dir, "benchmark")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,7 +54,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 STAGES = [
+    ("quality", keep_good_text),
     ("near duplicates", keep_one_of_each_group),
+    ("benchmark contamination", remove_contaminated),
     ("personal data", redact_personal_data),
     ("source mixture", mix_sources),
 ]

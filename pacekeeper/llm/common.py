@@ -24,6 +24,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_small(table: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """Fix a table of a few short columns and mark it for broadcasting if it has few rows.
+
+    Joined with it, large rows then stay where they are. A longer table is joined by a shuffle.
+    """
+    fixed = checkpointed(table)
+    return F.broadcast(fixed) if fixed.count() <= most_rows else fixed
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 

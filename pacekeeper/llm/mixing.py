@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacekeeper.llm.common import WORD, checkpointed, read_text_table
+from pacekeeper.llm.common import WORD, broadcast_if_small, checkpointed, read_text_table
 
 SEEDS = 32
 
@@ -64,7 +64,7 @@ def repetition_plan(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), bud
                                      size_in_words().alias("size")))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, budget, max_rate)
-    rates = checkpointed(targets.withColumn(
+    rates = broadcast_if_small(targets.withColumn(
         "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)))
     fraction = F.col("rate") - F.floor("rate")
     drawn = sized.join(rates.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
@@ -83,7 +83,7 @@ def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.col("source").cast("string").alias("of"),
                        size_in_words().alias("size"))
     extra = _draw(F.col("seed")) < F.col("rate") - F.floor("rate")
-    return rows.join(plan, F.col("of").eqNullSafe(F.col("source"))).select(
+    return rows.join(broadcast_if_small(plan), F.col("of").eqNullSafe(F.col("source"))).select(
         "doc", "doc_id", "size", "source_size", "target",
         (F.floor("rate") + extra.cast("long")).alias("copies"))
 

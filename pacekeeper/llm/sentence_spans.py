@@ -17,15 +17,19 @@ SPAN_SENTENCES = 3
 MIN_SPAN_WORDS = 12
 LONGEST_SENTENCE = 16   # words; text without sentence ends is cut after so many
 SENTENCE_END = re.compile(rb"[.!?]\s+|\n\s*")
-LONG_PIECE = re.compile(rb"(?:\S+\s+){%d}" % LONGEST_SENTENCE)
+LONG_PIECE = re.compile(rb"\s*+(?:\S++\s++){%d}" % LONGEST_SENTENCE)
 
 
 def sentence_ends(text: bytes) -> list[int]:
     """End offset of each sentence, its trailing white space included."""
     ends, start = [], 0
     for end in [m.end() for m in SENTENCE_END.finditer(text)] + [len(text)]:
-        if end - start > 2 * LONGEST_SENTENCE:   # else it can't have that many words
-            ends += [m.end() for m in LONG_PIECE.finditer(text, start, end) if m.end() < end]
+        while end - start > 2 * LONGEST_SENTENCE:   # else it can't have that many words
+            piece = LONG_PIECE.match(text, start, end)
+            if not piece or piece.end() == end:
+                break
+            start = piece.end()
+            ends.append(start)
         if end > start:
             ends.append(end)
         start = end
