@@ -1,9 +1,10 @@
 """Remove every byte under a 100-byte string that occurs at an earlier place too.
 
 Sorting all suffixes of a corpus would move every byte many times. Equal strings of 100
-bytes, however, hold the same anchor: the 32 bytes with the smallest hash among them. Only
-the suffixes at anchors that occur more than once are sorted, with the bytes before them
-as a second order. Sorting is deep-shallow (Manzini and Ferragina, 2004): a multikey sort
+bytes, however, hold the same anchor: the 32 bytes with the smallest hash among them. Where
+an anchor occurs again with the same surroundings, these repeat as a whole. Of different
+surroundings of one anchor, the suffixes that start at the anchor are sorted, with the
+bytes before it as a second order. Sorting is deep-shallow (Manzini and Ferragina, 2004): a multikey sort
 by the first bytes, then blind tries for the groups that are equal so far. The common
 prefixes of neighbours in both orders tell which 100-byte strings around an anchor occur
 before.
@@ -17,10 +18,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pacekeeper.llm.common import checkpointed, read_text_table, text_or_empty
+from pacekeeper.llm.common import read_text_table, text_or_empty
 
 LENGTH, ANCHOR = 100, 32
 REACH = LENGTH - ANCHOR          # how far a string may start before its anchor
@@ -64,28 +65,37 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes)[first].view(np.int64), places
 
 
+def surroundings(text: bytes, place: int) -> int:
+    """Hash of all bytes that a ``LENGTH``-byte string around the anchor at ``place`` can hold."""
+    before = min(place, REACH)
+    return xxhash.xxh64_intdigest(text[place - before:place + LENGTH], before) >> 1
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [anchors(text.as_buffer().to_pybytes()) for text in batch.column("text")]
+        found, around = [], []
+        for text in batch.column("text"):
+            text = text.as_buffer().to_pybytes()
+            found.append(anchors(text))
+            around += [surroundings(text, place) for place in found[-1][1].tolist()]
         rows = np.repeat(np.arange(len(found)), [len(places) for _, places in found])
         join = lambda k: np.concatenate([f[k] for f in found] or [np.empty(0, np.int64)])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(join(0)), batch.column("doc_id").take(pa.array(rows)), pa.array(join(1))],
-            ["anchor", "doc_id", "place"])
+            [pa.array(join(0)), pa.array(around, pa.int64()), batch.column("doc_id").take(pa.array(rows)), pa.array(join(1))],
+            ["anchor", "around", "doc_id", "place"])
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes around each listed place: what stands before the anchor, backwards, and
     what starts there."""
-    names = ["anchor", "doc_id", "version", "place", "before", "after"]
+    names = ["anchor", "around", "doc_id", "place", "before", "after"]
+    types = [pa.int64()] * 4 + [pa.binary()] * 2
     for batch in batches:
         rows = []
         for doc_id, text, places in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("places").to_pylist()):
             text = text.as_buffer().to_pybytes()
-            version = xxhash.xxh64_intdigest(text) >> 1
-            rows += [(at["anchor"], doc_id, version, p, text[max(p - REACH, 0):p][::-1], text[p:p + LENGTH])
-                     for at in places for p in [at["place"]]]
-        types = [pa.int64()] * 4 + [pa.binary()] * 2
+            rows += [(at["anchor"], at["around"], doc_id, p, text[max(p - REACH, 0):p][::-1], text[p:p + LENGTH])
+                     for at in places for p in [at["place"]] if surroundings(text, p) == at["around"]]
         columns = list(zip(*rows)) or [()] * 6
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
@@ -197,14 +207,14 @@ def earlier_strings(before: list[bytes], after: list[bytes]) -> tuple[np.ndarray
 
 def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated stretches, from places sorted by anchor and then in reading order."""
-    names = ["doc_id", "version", "start", "end"]
+    names = ["doc_id", "place", "around", "start", "end"]
 
     def stretches(table: pa.Table) -> pa.RecordBatch:
         column = lambda name: table.column(name).to_numpy()
         found, start, end = earlier_strings(table.column("before").to_pylist(), table.column("after").to_pylist())
         place = column("place")[found]
         return pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in (column("doc_id")[found], column("version")[found], place + start, place + end)], names)
+            [pa.array(c) for c in (column("doc_id")[found], place, column("around")[found], place + start, place + end)], names)
 
     held = None
     for batch in batches:
@@ -225,13 +235,13 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for text, stretches in zip(batch.column("text"), batch.column("stretches").to_pylist()):
             text = text.as_buffer().to_pybytes()
-            version = xxhash.xxh64_intdigest(text) >> 1 if stretches else 0
             parts, last, spans = [], 0, 0
-            for s in sorted((s for s in stretches or () if s["version"] in (version, -1)), key=lambda s: s["start"]):
-                if s["start"] > last or not spans:
-                    parts.append(text[last:s["start"]])
+            for start, end in sorted((s["start"], s["end"]) for s in stretches or ()
+                                     if surroundings(text, s["place"]) == s["around"]):
+                if start > last or not spans:
+                    parts.append(text[last:max(start, 0)])
                     spans += 1
-                last = max(last, s["end"])
+                last = max(last, end)
             kept = b"".join([*parts, text[last:]]) if spans else text
             rows.append((len(text), len(text) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept))
         types = [pa.int64()] * 3 + [pa.string(), pa.binary()]
@@ -246,30 +256,28 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     Earlier means in a document with a smaller ``doc_id`` or further left in the same one;
     overlapping strings count, and all strings are judged on the input. Returns one row per
     row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs),
-    ``kept_sha256`` and ``kept``, the bytes that stay. Null texts count as empty. Equal rows
-    are one place and stay or go alike; of different texts under one ``doc_id``, any one may
-    count as the earlier. A null ``doc_id`` comes before all others.
+    ``kept_sha256`` and ``kept``, the bytes that stay. Null texts count as empty. Equal
+    places of rows that share a ``doc_id`` are one place and stay or go alike. A null
+    ``doc_id`` comes before all others.
     """
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
                         text_or_empty().cast("binary").alias("text"))
-    digests = texts.select("doc_id", F.sha2("text", 256).alias("digest"), F.octet_length("text").cast("long").alias("end"))
-    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    copies = checkpointed(digests.where(F.col("end") >= LENGTH).join(first, "digest").where("doc_id != first_id")
-                          .select("doc_id", F.lit(-1).cast("long").alias("version"), F.lit(0).cast("long").alias("start"), "end")
-                          .distinct())
-
-    placed = texts.mapInArrow(_anchors, "anchor long, doc_id long, place long")
-    repeated = placed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    shared = checkpointed(placed.join(repeated, "anchor", "left_semi").join(copies, "doc_id", "left_anti"))
-    still = shared.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    places = (shared.join(still, "anchor", "left_semi").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("anchor", "place")).alias("places")))
-    around = texts.join(places, "doc_id").mapInArrow(
-        _surroundings, "anchor long, doc_id long, version long, place long, before binary, after binary")
-    stretches = (around.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "version", "place")
-                 .mapInArrow(_covered, "doc_id long, version long, start long, end long"))
-    by_document = stretches.union(copies).groupBy("doc_id").agg(
-        F.collect_list(F.struct("version", "start", "end")).alias("stretches"))
+    placed = (texts.mapInArrow(_anchors, "anchor long, around long, doc_id long, place long")
+              .repartition("anchor").sortWithinPartitions("anchor", "around", "doc_id", "place"))
+    of_anchor = Window.partitionBy("anchor")
+    alike = Window.partitionBy("anchor", "around").orderBy("doc_id", "place")
+    ranked = (placed.withColumn("alone", F.min("around").over(of_anchor) == F.max("around").over(of_anchor))
+              .withColumn("again", F.rank().over(alike) > 1))
+    again = ranked.where("again").select("doc_id", "place", "around", (F.col("place") - REACH).alias("start"),
+                                         (F.col("place") + LENGTH).alias("end"))
+    places = (ranked.where("NOT again AND NOT alone").groupBy("doc_id")
+              .agg(F.collect_list(F.struct("anchor", "around", "place")).alias("places")))
+    contexts = texts.join(places, "doc_id").mapInArrow(
+        _contexts, "anchor long, around long, doc_id long, place long, before binary, after binary")
+    partly = (contexts.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "place")
+              .mapInArrow(_covered, "doc_id long, place long, around long, start long, end long"))
+    by_document = again.union(partly).groupBy("doc_id").agg(
+        F.collect_list(F.struct("place", "around", "start", "end")).alias("stretches"))
     return texts.join(by_document, "doc_id", "left").mapInArrow(
         _kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     ).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
