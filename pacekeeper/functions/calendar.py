@@ -62,8 +62,9 @@ def batch_label(ts: Column, prefix: str = "activity_") -> Column:
         prefix + "%s_%02d-%02d-%02d", day.cast("string"), hh, mm, ss))
 
 
-# Accepted cursor texts: ISO-8601 date and time with a 'Z' or '+hh:mm' offset.
-ISO_OFFSET_PATTERN = "yyyy-MM-dd'T'HH:mm:ssXXX"
+# Accepted cursor texts: ISO-8601 date and time, fractions of a second if any, and a 'Z' or
+# '+hh:mm' offset.
+ISO_OFFSET_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 
 def parse_utc_iso(text: Column) -> Column:

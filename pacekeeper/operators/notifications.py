@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from pacekeeper.operators.dedup import notification_dedup
 
 
+LAST_SECOND = 253_402_300_799   # of the year 9999; later times (such as nanoseconds) give NULL
+
+
 def _typed(v: Column, key: str, json_type: str, spark_type: str) -> Column:
     value = F.variant_get(v, f"$.{key}", "variant")
     is_type = F.schema_of_variant(value) == F.lit(json_type)
@@ -23,12 +26,13 @@ def parse_payload(v: Column) -> dict[str, Column]:
     """Typed payload fields from the parsed payload ``v`` (a VARIANT column, NULL when
     the payload was not valid JSON)."""
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    seconds = _typed(v, "event_time", "BIGINT", "bigint")
     fields = {
         "aspect_type": _typed(v, "aspect_type", "STRING", "string"),
         "object_type": _typed(v, "object_type", "STRING", "string"),
         "object_id": _typed(v, "object_id", "BIGINT", "bigint"),
         "owner_id": _typed(v, "owner_id", "BIGINT", "bigint"),
-        "event_time": F.timestamp_seconds(_typed(v, "event_time", "BIGINT", "bigint")),
+        "event_time": F.timestamp_seconds(F.when(F.abs(seconds) <= LAST_SECOND, seconds)),
     }
     return {"parse_ok": is_object,
             **{k: F.when(is_object, c) for k, c in fields.items()}}
@@ -37,9 +41,13 @@ def parse_payload(v: Column) -> dict[str, Column]:
 def with_parsed_payload(messages: DataFrame) -> DataFrame:
     """Messages plus ``__v``, the payload parsed once (NULL for empty or broken JSON).
 
-    Parsing sits in its own projection so every field reads the same parsed value.
+    Parsing sits in its own projection so every field reads the same parsed value. The
+    parser stops after the first value; text that follows it only fails inside brackets.
     """
-    return messages.withColumn("__v", F.try_parse_json(F.col("payload").cast("string")))
+    text = F.col("payload").cast("string")
+    whole = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"p":'), text, F.lit("}"))).isNotNull())
+    return messages.withColumn("__v", F.when(whole, F.try_parse_json(text)))
 
 
 def notification_fields(notifications: DataFrame) -> DataFrame:

@@ -5,16 +5,18 @@ One pass serves every athlete at once:
 1. the current cursor per athlete (the given cursor log plus cursors this package saved);
 2. the current record per id (latest fetch) that starts after its athlete's cursor;
 3. invalid records go to a quarantine table with their violated fields;
-4. valid records are flattened and those whose id is stored (or already staged) dropped;
+4. valid records are flattened and those whose id is stored (or noted as staged) dropped;
 5. the new rows are fixed once, then staged as one labelled batch folder per athlete
    (``athlete_id=<id>/batch=activity_<latest end>_<run id>``), several part files
    for a big athlete, so no athlete's rows funnel through one task;
 6. only after the staging write succeeded, each athlete's cursor advances to the ISO
    text of the latest end time it staged. Athletes with no new row, or no end time,
    keep their cursor and get no cursor row;
-7. last, the pass records the latest landing time it read, so the next pass scans only
-   raw rows landed since (a filter pushed down to the Parquet scan) instead of the
-   whole history.
+7. last, the staged ids are noted; only noted ids count as staged. A pass that stops
+   between these writes is made up for by the next one, which stages its rows again and
+   saves the cursor; loading inserts each id once.
+
+The raw records are read once per pass, whatever their landing time: uploads may land late.
 """
 
 from __future__ import annotations
@@ -24,7 +26,6 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,13 +46,13 @@ class ExtractionFolders:
     staging: str
     cursors: str
     quarantine: str
-    fetch_log: str
+    staged_ids: str
 
     @classmethod
     def under(cls, root: str) -> "ExtractionFolders":
         root = root.rstrip("/")
         return cls(f"{root}/staging", f"{root}/cursors", f"{root}/quarantine",
-                   f"{root}/fetch_log")
+                   f"{root}/staged_ids")
 
 
 @dataclass
@@ -69,30 +70,20 @@ def saved_cursor_log(spark: SparkSession, folders: ExtractionFolders, given: Dat
     return given.unionByName(spark.read.schema(CURSOR_LOG).parquet(folders.cursors))
 
 
-def staged_ids(spark: SparkSession, folders: ExtractionFolders) -> DataFrame | None:
-    """Ids already staged by earlier passes of this deployment; None before the first."""
-    from pacekeeper.sources.staged import read_staging_folder
-    try:
-        return read_staging_folder(spark, folders.staging).select("id")
-    except AnalysisException:  # no batch staged yet
-        return None
-
-
-FETCH_LOG = "run_id long, max_fetched_at timestamp, written_at timestamp"
+def staged_ids(spark: SparkSession, folders: ExtractionFolders) -> DataFrame:
+    """Ids that completed passes of this deployment have staged."""
+    spark.createDataFrame([], "id long").write.mode("ignore").parquet(folders.staged_ids)
+    return spark.read.schema("id long").parquet(folders.staged_ids)
 
 
-def fetch_watermark(spark: SparkSession, folders: ExtractionFolders) -> int | None:
-    """Latest landing time (epoch microseconds) that a completed pass has read, or None
-    before the first pass.
-
-    Only ids fetched at or after it can have a new current record, so a pass reads the
-    raw table from there on; the bound is a literal that reaches the Parquet scan.
-    """
-    try:
-        log = spark.read.schema(FETCH_LOG).parquet(folders.fetch_log)
-    except AnalysisException:
-        return None
-    return log.agg(F.max(F.unix_micros("max_fetched_at"))).first()[0]
+def quarantine_rejected(spark: SparkSession, rejected: DataFrame, folders: ExtractionFolders,
+                        run_id: int) -> None:
+    """Set invalid records aside with their violated fields, each fetch of a record once."""
+    rows = rejected.select("id", "athlete_id", "fetched_at", "violations", F.lit(run_id).alias("run_id"))
+    rows.limit(0).write.mode("ignore").parquet(folders.quarantine)
+    known = spark.read.schema(rows.schema).parquet(folders.quarantine).select("id", "fetched_at")
+    rows.join(known, ["id", "fetched_at"], "left_anti").select(*rows.columns).write.mode("append").parquet(
+        folders.quarantine)
 
 
 def new_run_id() -> int:
@@ -102,41 +93,30 @@ def new_run_id() -> int:
 
 def extraction_pass(spark: SparkSession, raw: DataFrame, cursor_log: DataFrame,
                     table: DataFrame, folders: ExtractionFolders,
-                    run_id: int | None = None, skip_staged: bool = True,
+                    run_id: int | None = None,
                     after_staging: Callable[[int], None] | None = None,
-                    incremental_fetch: bool = True,
                     on_invalid: str = "quarantine") -> ExtractionResult:
     """Run one extraction pass; see the module documentation for the steps.
 
     ``after_staging`` is called between the staging write and the cursor write (for
     monitoring); if it raises, the cursor is not saved and a rerun stages the same rows
-    again under a new run id. With ``incremental_fetch`` the pass reads only raw rows
-    landed at or after the fetch watermark of the last completed pass (the whole table
-    on the first pass) and records its own watermark after the cursor. ``on_invalid``
-    is ``"quarantine"`` (invalid records are set aside with their violated fields) or
+    again under a new run id and saves the cursor. ``on_invalid`` is ``"quarantine"`` (invalid records are set aside with their violated fields) or
     ``"fail"`` (the pass stops before writing anything, naming the record and fields).
     """
     if on_invalid not in ("quarantine", "fail"):
         raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
     run_id = run_id or new_run_id()
     cursors = cursor.current_cursors(saved_cursor_log(spark, folders, cursor_log))
-    watermark = fetch_watermark(spark, folders) if incremental_fetch else None
-    if watermark is not None:
-        raw = raw.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(watermark)))
     current = dedup.current_records(raw)
     fetched = cursor.after_cursor(current, cursors)
 
     if on_invalid == "fail":
         fetched = validate.fail_on_violation(fetched)
-    valid, rejected = validate.split_valid_rejected(fetched)
-    (rejected.select("id", "athlete_id", "fetched_at", "violations",
-                     F.lit(run_id).alias("run_id"))
-     .write.mode("append").parquet(folders.quarantine))
+    valid, rejected = validate.split_valid_rejected(fetched.checkpoint(eager=True))
+    quarantine_rejected(spark, rejected, folders, run_id)
 
     rows = not_stored_incremental(flatten.flatten_activities(valid), table)
-    earlier = staged_ids(spark, folders) if skip_staged else None
-    if earlier is not None:
-        rows = not_stored_incremental(rows, earlier)
+    rows = not_stored_incremental(rows, staged_ids(spark, folders))
     fixed = rows.checkpoint(eager=True)
 
     per_athlete = fixed.groupBy("athlete_id").agg(
@@ -170,16 +150,12 @@ def extraction_pass(spark: SparkSession, raw: DataFrame, cursor_log: DataFrame,
                     .where(~F.col("last_activity_dt").eqNullSafe(F.col("previous")))
                     .drop("previous"))
         advanced.write.mode("append").parquet(folders.cursors)
-    if incremental_fetch:
-        (raw.agg(F.max("fetched_at").alias("max_fetched_at"))
-         .where(F.col("max_fetched_at").isNotNull())
-         .select(F.lit(run_id).cast("long").alias("run_id"), "max_fetched_at",
-                 F.current_timestamp().alias("written_at"))
-         .write.mode("append").parquet(folders.fetch_log))
+        fixed.select("id").write.mode("append").parquet(folders.staged_ids)
     return ExtractionResult(run_id, fixed.select(*ACTIVITY_COLUMNS), batches, cursors)
 
 
-def _inputs(spark: SparkSession, tables_dir: str):
+def extraction_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Raw records, cursor log and activity table as they are now."""
     return (read_table(spark, tables_dir, "raw_activities"),
             read_table(spark, tables_dir, "cursor_log"),
             read_table(spark, tables_dir, "activity_records"))
@@ -188,8 +164,7 @@ def _inputs(spark: SparkSession, tables_dir: str):
 def _run(spark: SparkSession, tables_dir: str, work_dir: str | None, purpose: str
          ) -> ExtractionResult:
     folders = ExtractionFolders.under(work_dir or fresh_folder(spark, purpose))
-    raw, cursor_log, table = _inputs(spark, tables_dir)
-    return extraction_pass(spark, raw, cursor_log, table, folders)
+    return extraction_pass(spark, *extraction_inputs(spark, tables_dir), folders)
 
 
 # --- jobs over a tables folder ------------------------------------------------------------

@@ -113,9 +113,13 @@ def activity_table_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staging_view(spark: SparkSession, tables_dir: str, view_name: str = "stg_activity") -> DataFrame:
     """Register the staging projection of the activity table as ``view_name``.
 
-    The view is a plan over the table's files, so it reflects the table when read.
+    The view is SQL text over the table's path, which is looked up anew by each query, so
+    later appends show. (A view made from a DataFrame keeps the file list of that moment.)
     """
-    staging_projection(_t(spark, tables_dir, "activity_records")).createOrReplaceTempView(view_name)
+    path = table_path(tables_dir, "activity_records").replace("`", "``")
+    columns = staging_projection(_t(spark, tables_dir, "activity_records").limit(0)).columns
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view_name}` AS "
+              f"SELECT id AS {columns[0]}, {', '.join(columns[1:])} FROM parquet.`{path}`")
     return spark.table(view_name)
 
 

@@ -42,8 +42,8 @@ def _stream_glob(path: str) -> str:
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  schema: StructType | None = None, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
-    """Read one named table as a file stream of appends."""
-    reader = spark.readStream.schema(schema or TABLE_SCHEMAS[name])
+    """Read one named table as a file stream of appends, however old its files are."""
+    reader = spark.readStream.schema(schema or TABLE_SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(_stream_glob(table_path(tables_dir, name)))

@@ -9,17 +9,20 @@ non-empty batch. Both keep checkpoints, so the pair survives restarts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pacekeeper.plans.extract import ExtractionFolders
+from pacekeeper.plans.refresh import refresh_full
 from pacekeeper.schemas import SUMMARY
 from pacekeeper.session import fresh_folder
 from pacekeeper.sources.activity_store import ActivityStore
+from pacekeeper.sources.staged import staging_folder_schema
 from pacekeeper.sources.tables import read_table, stream_table, table_path
-from pacekeeper.sources.versioned import read_current
+from pacekeeper.sources.versioned import current_version_path, read_current
 from pacekeeper.streaming.file_load import start_file_load_stream
 from pacekeeper.streaming.notifications import start_triggered_extraction
 
@@ -37,21 +40,27 @@ class EltDeployment:
         return f"{self.root}/summary"
 
 
-def start_elt(spark: SparkSession, messages: DataFrame, raw: DataFrame, cursor_log: DataFrame,
-              store: ActivityStore, deployment: EltDeployment, available_now: bool = True
+def start_elt(spark: SparkSession, messages: DataFrame,
+              read_landed: Callable[[], tuple[DataFrame, DataFrame]], store: ActivityStore,
+              deployment: EltDeployment, available_now: bool = True, processing_time: str = "1 minute"
               ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start extraction and load streams. With ``available_now`` each processes what is
     there and stops; the caller waits for the extraction stream before the loader when
-    running them as one scheduled job."""
+    running them as one scheduled job. Otherwise both keep running, also from an empty
+    deployment. ``read_landed`` returns the raw records and the cursor log of the moment."""
+    staging = deployment.folders.staging
+    spark.createDataFrame([], staging_folder_schema()).write.mode("ignore").partitionBy(
+        "athlete_id", "batch").parquet(staging)
     extract_q = start_triggered_extraction(
-        spark, messages, raw, cursor_log, store.read(), deployment.folders,
-        f"{deployment.root}/checkpoints/extract", available_now=available_now)
+        spark, messages, lambda: (*read_landed(), store.read()), deployment.folders,
+        f"{deployment.root}/checkpoints/extract", available_now=available_now,
+        processing_time=processing_time)
     if available_now:
         extract_q.awaitTermination()
     load_q = start_file_load_stream(
-        spark, deployment.folders.staging, store, f"{deployment.root}/checkpoints/load",
+        spark, staging, store, f"{deployment.root}/checkpoints/load",
         summary_root=deployment.summary, load_log_path=f"{deployment.root}/load_log",
-        available_now=available_now)
+        available_now=available_now, processing_time=processing_time)
     return extract_q, load_q
 
 
@@ -62,9 +71,11 @@ def activity_elt_stream(spark: SparkSession, tables_dir: str, work_dir: str | No
     store = ActivityStore(spark, f"{deployment.root}/activity_appends",
                           [table_path(tables_dir, "activity_records")])
     _, load_q = start_elt(spark, stream_table(spark, tables_dir, "notifications"),
-                          read_table(spark, tables_dir, "raw_activities"),
-                          read_table(spark, tables_dir, "cursor_log"), store, deployment)
+                          lambda: (read_table(spark, tables_dir, "raw_activities"),
+                                   read_table(spark, tables_dir, "cursor_log")), store, deployment)
     load_q.awaitTermination()
+    if current_version_path(spark, deployment.summary) is None:   # nothing was new
+        refresh_full(spark, store.read(), deployment.summary)
     return read_current(spark, deployment.summary, SUMMARY)
 
 

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pacekeeper.plans.extract import ExtractionFolders, extraction_pass
+from pacekeeper.plans.extract import ExtractionFolders, extraction_inputs, extraction_pass
 from pacekeeper.schemas import ACTIVITY_COLUMNS, NOTIFICATION
 from pacekeeper.session import fresh_folder
 from pacekeeper.sources.staged import read_staging_folder
-from pacekeeper.sources.tables import read_table, stream_table
+from pacekeeper.sources.tables import stream_table
 
 log = logging.getLogger(__name__)
 
@@ -34,13 +35,15 @@ def start_message_dedup(messages: DataFrame, output: str, checkpoint: str,
     return writer.start()
 
 
-def start_triggered_extraction(spark: SparkSession, messages: DataFrame, raw: DataFrame,
-                               cursor_log: DataFrame, table: DataFrame,
+def start_triggered_extraction(spark: SparkSession, messages: DataFrame,
+                               read_inputs: Callable[[], tuple[DataFrame, DataFrame, DataFrame]],
                                folders: ExtractionFolders, checkpoint: str,
                                available_now: bool = True, processing_time: str = "1 minute"
                                ) -> StreamingQuery:
     """Run one extraction pass per non-empty micro-batch of messages.
 
+    ``read_inputs`` returns the raw records, the cursor log and the activity table. It is
+    called for every pass, as a DataFrame keeps the list of files it was made with.
     Message contents are ignored: any message, malformed ones included, is a wake-up.
     A pass skips ids that earlier passes staged, and saves cursors only after its files
     are written; a replayed micro-batch therefore stages nothing twice.
@@ -48,7 +51,7 @@ def start_triggered_extraction(spark: SparkSession, messages: DataFrame, raw: Da
     def body(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        result = extraction_pass(spark, raw, cursor_log, table, folders)
+        result = extraction_pass(spark, *read_inputs(), folders)
         log.info("messages batch %d woke extraction run %d", epoch_id, result.run_id)
 
     writer = messages.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint)
@@ -87,7 +90,6 @@ def notification_triggered_extract(spark: SparkSession, tables_dir: str,
     folders = ExtractionFolders.under(work)
     q = start_triggered_extraction(
         spark, stream_table(spark, tables_dir, "notifications"),
-        read_table(spark, tables_dir, "raw_activities"), read_table(spark, tables_dir, "cursor_log"),
-        read_table(spark, tables_dir, "activity_records"), folders, f"{work}/checkpoint")
+        lambda: extraction_inputs(spark, tables_dir), folders, f"{work}/checkpoint")
     q.awaitTermination()
     return read_staged_rows(spark, folders.staging)

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from pacekeeper.functions.calendar import batch_label, parse_utc_iso, utc_iso_text
 from pacekeeper.operators import cursor, flatten, incremental, validate
+from pacekeeper.operators.notifications import notification_fields
+from pacekeeper.plans import reports
 from pacekeeper.schemas import ACTIVITY, ACTIVITY_COLUMNS, RAW_ACTIVITY, STAGED
+from pacekeeper.sources.tables import read_table
 
 START = dt.datetime(2023, 12, 31, 8, 0, 0)
 
@@ -108,3 +111,29 @@ def test_append_twice_adds_nothing(spark, tmp_path):
     assert store.append_if_absent(batch) == 2
     assert store.append_if_absent(batch) == 0
     assert sorted(r.id for r in store.read().select(*ACTIVITY_COLUMNS).collect()) == [1, 2, 3, 3]
+
+
+def test_only_whole_payloads_parse(spark):
+    # Made-up webhook payloads, some broken on purpose.
+    payloads = {1: '{"owner_id": 5}', 2: '{"owner_id": 5} junk', 3: '{"owner_id": 5}{"owner_id": 6}', 4: '{"owner_id": 5',
+                5: '', 6: '{"owner_id": 7, "event_time": 1700000000000000000}', 7: '[1]'}
+    rows = [(k, None, v.encode()) for k, v in payloads.items()]
+    got = {r.msg_id: (r.parse_ok, r.owner_id, r.event_time) for r in notification_fields(spark.createDataFrame(
+        rows, "msg_id long, publish_time timestamp, payload binary")).collect()}
+    broken = (False, None, None)
+    assert got == {1: (True, 5, None), 2: broken, 3: broken, 4: broken, 5: broken, 6: (True, 7, None), 7: broken}
+
+
+def test_cursor_text_may_have_fractions(spark):
+    texts = spark.createDataFrame([("2024-01-02T03:04:05.25+00:00",), ("2024-01-02T03:04:05Z",), ("soon",)], "t string")
+    got = [r[0] for r in texts.select(F.unix_micros(parse_utc_iso(F.col("t")))).collect()]
+    assert got == [1704164645250000, 1704164645000000, None]
+
+
+def test_staging_view_shows_later_appends(spark, data_root, tmp_path):
+    records = read_table(spark, f"{data_root}/sf0.001", "activity_records")
+    records.write.parquet(str(tmp_path / "activity_records.parquet"))
+    view = reports.staging_view(spark, str(tmp_path), "appended_activity")
+    before = view.count()
+    records.write.mode("append").parquet(str(tmp_path / "activity_records.parquet"))
+    assert spark.table("appended_activity").count() == 2 * before

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from pacekeeper.plans import extract, reports, summaries
 from pacekeeper.plans.extract import ExtractionFolders
 from pacekeeper.schemas import NOTIFICATION, SUMMARY
 from pacekeeper.sources.tables import read_table, stream_table
-from pacekeeper.sources.versioned import read_current
+from pacekeeper.sources.versioned import current_version_path, read_current
 from pacekeeper.streaming import notifications, raw_stream, summary_stream
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -76,8 +78,7 @@ def test_triggered_extraction_stages_once(spark, tables, tmp_path):
     folders = ExtractionFolders.under(str(tmp_path / "deploy"))
     q = notifications.start_triggered_extraction(
         spark, stream_table(spark, split, "notifications", max_files_per_trigger=1),
-        read_table(spark, tables, "raw_activities"), read_table(spark, tables, "cursor_log"),
-        read_table(spark, tables, "activity_records"), folders, str(tmp_path / "ckpt"))
+        lambda: extract.extraction_inputs(spark, tables), folders, str(tmp_path / "ckpt"))
     q.awaitTermination()
     got = rows_of_spark(notifications.read_staged_rows(spark, folders.staging))
     assert_same_rows(got, rows_of_duck(duck(tables), extract.EXTRACT_ACTIVITIES_SQL))
@@ -91,24 +92,63 @@ def test_elt_stream_summary(spark, tables, tmp_path):
     assert_same_rows(got, rows_of_duck(duck(tables), elt.ACTIVITY_ELT_STREAM_SQL))
 
 
-def test_incremental_fetch_matches_full_rescan(spark, tables, tmp_path):
-    """Two passes with raw rows landing in between: reading only rows landed since the
-    last pass stages exactly what rescanning the whole raw table would."""
+def test_late_landed_record_is_extracted(spark, tables, tmp_path):
+    """A record that lands after a pass, with an older fetch time, is staged by the next."""
     raw = read_table(spark, tables, "raw_activities")
-    bound = raw.select(F.percentile_approx(F.unix_micros("fetched_at"), 0.5)).first()[0]
-    early = raw.where(F.unix_micros("fetched_at") < bound)
-    cursor_log = read_table(spark, tables, "cursor_log")
-    table = read_table(spark, tables, "activity_records")
-    staged = {}
-    for mode in (True, False):
-        folders = ExtractionFolders.under(str(tmp_path / f"incremental-{mode}"))
-        extract.extraction_pass(spark, early, cursor_log, table, folders, incremental_fetch=mode)
-        extract.extraction_pass(spark, raw, cursor_log, table, folders, incremental_fetch=mode)
-        staged[mode] = rows_of_spark(notifications.read_staged_rows(spark, folders.staging))
-    assert len(staged[True]) > 0
-    assert_same_rows(staged[True], staged[False])
-    plan = raw.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(bound)))._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThanOrEqual(fetched_at" in plan
+    cursor_log, table = read_table(spark, tables, "cursor_log"), read_table(spark, tables, "activity_records")
+    whole = ExtractionFolders.under(str(tmp_path / "whole"))
+    newest = extract.extraction_pass(spark, raw, cursor_log, table, whole).new_rows
+    late = newest.orderBy(F.desc("start_datetime")).first().id
+    folders = ExtractionFolders.under(str(tmp_path / "deploy"))
+    extract.extraction_pass(spark, raw.where(F.col("id") != late), cursor_log, table, folders)
+    aged = raw.withColumn("fetched_at", F.when(F.col("id") == late, F.lit("2019-01-01").cast("timestamp"))
+                          .otherwise(F.col("fetched_at")))
+    second = extract.extraction_pass(spark, aged, cursor_log, table, folders)
+    assert [r.id for r in second.new_rows.collect()] == [late]
+    quarantine = spark.read.parquet(folders.quarantine)
+    assert quarantine.count() == quarantine.select("id", "fetched_at").distinct().count()
+
+
+def test_crash_before_cursor_is_made_up_for(spark, tables, tmp_path):
+    inputs = extract.extraction_inputs(spark, tables)
+
+    def crash(run_id):
+        raise RuntimeError("stopped")
+
+    calm, crashed = (ExtractionFolders.under(str(tmp_path / name)) for name in ("calm", "crashed"))
+    extract.extraction_pass(spark, *inputs, calm)
+    with pytest.raises(RuntimeError, match="stopped"):
+        extract.extraction_pass(spark, *inputs, crashed, after_staging=crash)
+    extract.extraction_pass(spark, *inputs, crashed)
+    cursors = [sorted(tuple(r) for r in spark.read.parquet(f.cursors).select("athlete_id", "last_activity_dt").collect())
+               for f in (calm, crashed)]
+    assert cursors[0] and cursors[0] == cursors[1]
+
+
+def test_pipeline_runs_on_from_an_empty_deployment(spark, tables, tmp_path):
+    """Records and a message that land after the start reach the summary."""
+    from pacekeeper.sources.activity_store import ActivityStore
+    from pacekeeper.streaming import elt
+    landed = str(tmp_path / "in")
+    for name in ("raw_activities", "cursor_log", "activity_records", "notifications"):
+        read_table(spark, tables, name).limit(0).write.parquet(f"{landed}/{name}.parquet")
+    deployment = elt.EltDeployment(str(tmp_path / "deploy"))
+    store = ActivityStore(spark, f"{deployment.root}/appends", [f"{landed}/activity_records.parquet"])
+    streams = elt.start_elt(spark, stream_table(spark, landed, "notifications"),
+                            lambda: (read_table(spark, landed, "raw_activities"), read_table(spark, landed, "cursor_log")),
+                            store, deployment, available_now=False, processing_time="1 second")
+    try:
+        for name in ("raw_activities", "cursor_log", "notifications"):
+            read_table(spark, tables, name).write.mode("append").parquet(f"{landed}/{name}.parquet")
+        for _ in range(90):
+            time.sleep(1)
+            assert all(q.isActive for q in streams), [q.exception() for q in streams]
+            if current_version_path(spark, deployment.summary):
+                break
+        assert read_current(spark, deployment.summary, SUMMARY).count() > 0
+    finally:
+        for q in streams:
+            q.stop()
 
 
 def write_pieces(spark, tables_dir, name, folder, pieces):
