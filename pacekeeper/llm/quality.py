@@ -104,9 +104,8 @@ def surprise_of(model: np.ndarray):
     """A function of a binary text column: its summed negative log probability and places."""
     @F.pandas_udf("surprise double, places long")
     def surprise(texts: pd.Series) -> pd.DataFrame:
-        found = [grams(text) for text in texts]
-        return pd.DataFrame({"surprise": [-float(model.take(f).sum(dtype=np.float64)) for f in found],
-                             "places": [len(f) for f in found]})
+        rows = [(-float(model.take(found).sum(dtype=np.float64)), len(found)) for found in map(grams, texts)]
+        return pd.DataFrame(rows, columns=["surprise", "places"])
 
     return surprise
 
@@ -117,7 +116,7 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     See ``judge_quality`` for how the two are found.
     """
     trusted = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select(
-        F.col("doc_id").cast("long").alias("trusted_id")).distinct()
+        F.col("doc_id").cast("long").alias("trusted_id")).distinct().hint("merge")   # they grow with the corpus
     is_trusted = F.col("doc_id").cast("long") == F.col("trusted_id")
     model = train(docs.select("doc_id", "text").join(trusted, is_trusted, "left_semi"))
     surprise = surprise_of(model)(text_or_empty().cast("binary"))

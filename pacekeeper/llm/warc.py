@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacekeeper.llm.common import checkpointed, read_text_table
+from pacekeeper.llm.common import broadcast_if_small, read_text_table
 from pacekeeper.session import fresh_folder
 
 MIN_REVISIT_BYTES = 1000
@@ -44,6 +44,7 @@ def warc_records(pages: DataFrame) -> DataFrame:
             {"digest": F.sha1(F.col("payload").cast("binary")), "size": F.octet_length("payload")})
     kept = (rows.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest")
             .agg(F.max("page_id").alias("kept_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    kept = broadcast_if_small(kept)
     revisit = F.col("kept_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("kept_id"))
     block = F.concat(F.lit(HTTP_HEADER), F.when(revisit, "").otherwise(F.col("payload")))
 
@@ -119,16 +120,14 @@ def as_member(header: bytes, block: bytes) -> bytes:
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["archive", "offset", "length", "record_id", "record_type", "member"]
+    names = ["archive", "place", "member"]
     for batch in batches:
         for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
             archive = path.rsplit("/", 1)[-1].split(".", 1)[0]
-            rows, offset, held = [], 0, 0
-            for header, block in split_records(inflate(content.as_py())):
-                member = as_member(header, block)
-                rows.append((archive, offset, len(member), header_field(header, "WARC-Record-ID"),
-                             header_field(header, "WARC-Type"), member))
-                offset, held = offset + len(member), held + len(member)
+            rows, held = [], 0
+            for place, record in enumerate(split_records(inflate(content.as_py()))):
+                rows.append((archive, place, as_member(*record)))
+                held += len(rows[-1][-1])
                 if held > BATCH_BYTES:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
                     rows, held = [], 0
@@ -136,6 +135,32 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
 
 
+def member_places(data: memoryview) -> Iterator[tuple[int, int, bytes]]:
+    """Offset, length and content of each gzip member, read a little at a time."""
+    start = 0
+    while start < len(data):
+        stream, end, content = zlib.decompressobj(GZIP), start, []
+        while not stream.eof:
+            piece = data[end:end + (1 << 14)]
+            content.append(stream.decompress(piece))
+            end += len(piece) - len(stream.unused_data)
+        yield start, end - start, b"".join(content)
+        start = end
+
+
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["archive", "offset", "length", "record_id", "record_type"]
+    for batch in batches:
+        for archive, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+            rows = []
+            for offset, length, record in member_places(memoryview(content.as_buffer())):
+                if record:   # else the empty member that ends a very large record
+                    header = record[:record.index(b"\r\n\r\n")]
+                    rows.append((archive, offset, length, header_field(header, "WARC-Record-ID"),
+                                 header_field(header, "WARC-Type")))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+
+
 def write_members(members: DataFrame, folder: str) -> None:
     """Write each archive's members one after the other, byte for byte.
 
@@ -143,7 +168,7 @@ def write_members(members: DataFrame, folder: str) -> None:
     so that byte serves as the separator and the rows go without it.
     """
     raw = F.expr("substring(member, 1, length(member) - 1)").cast("string").alias("value")
-    (members.sortWithinPartitions("archive", "offset").select("archive", raw)
+    (members.sortWithinPartitions("archive", "place").select("archive", raw)
      .write.partitionBy("archive").option("encoding", "ISO-8859-1").option("lineSep", "\0").text(folder))
 
 
@@ -156,9 +181,16 @@ def normalise_archives(spark: SparkSession, source: str, folder: str) -> None:
     1 GB at most). Archives without records leave nothing; cut-off ones fail the job.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source).where("length > 0")
-    members = checkpointed(files.select("path", "content").mapInArrow(_members, INDEX_SCHEMA + ", member binary"))
-    write_members(members, f"{folder}/archives")
-    members.drop("member").write.parquet(f"{folder}/index")
+    write_members(files.select("path", "content").mapInArrow(_members, "archive string, place long, member binary"),
+                  f"{folder}/archives")
+    archive_files(spark, folder).mapInArrow(_index, INDEX_SCHEMA).write.parquet(f"{folder}/index")
+
+
+def archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Name and bytes of each normalised archive."""
+    name = F.regexp_extract("path", "archive=([^/]+)/", 1).alias("archive")
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{folder}/archives")
+            .where("length > 0").select(name, "content"))
 
 
 def _read_at(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,12 +221,9 @@ def read_archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     Returns ``page_id``, ``payload_bytes`` and ``payload_digest`` of the full content (a
     revisit record carries both), ``record_type`` and ``refers_to``.
     """
-    name = F.regexp_extract("path", "archive=([^/]+)/", 1).alias("archive")
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{folder}/archives")
-             .select(name, "content"))
     index = (spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index").groupBy("archive")
-             .agg(F.collect_list(F.struct("offset", "length")).alias("places")))
-    return files.join(index, "archive").select("content", "places").mapInArrow(
+             .agg(F.collect_list(F.struct("offset", "length")).alias("places"))).hint("merge")
+    return archive_files(spark, folder).join(index, "archive").select("content", "places").mapInArrow(
         _read_at, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
