@@ -33,6 +33,13 @@ def broadcast_if_small(table: DataFrame, most_rows: int = 100_000) -> DataFrame:
     return F.broadcast(fixed) if fixed.count() <= most_rows else fixed
 
 
+def in_slices(run, rows: int = 256):
+    """``run``, a function for ``mapInArrow``, fed with small slices of each batch, so that a
+    Python worker never holds results for many long texts at once."""
+    return lambda batches: run(batch.slice(start, rows) for batch in batches
+                               for start in range(0, batch.num_rows, rows))
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 

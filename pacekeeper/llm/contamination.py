@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacekeeper.llm.common import read_text_table, text_or_empty
+from pacekeeper.llm.common import in_slices, read_text_table, text_or_empty
 
 MAX_EDIT_SHARE = 0.2     # word edits by words of the item
 MIN_ITEM_WORDS = 5
@@ -169,7 +169,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().cast("binary").alias("text"))
     found = None
     for block in _blocks(items):
-        part = texts.mapInArrow(_searcher(block), "doc_id long, item_id long, first_word long, edits long")
+        part = texts.mapInArrow(in_slices(_searcher(block)), "doc_id long, item_id long, first_word long, edits long")
         found = part if found is None else found.union(part)
     return found if found is not None else texts.sparkSession.createDataFrame(
         [], "doc_id long, item_id long, first_word long, edits long")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacekeeper.llm.common import read_text_table, text_or_empty
+from pacekeeper.llm.common import in_slices, read_text_table, text_or_empty
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -336,7 +336,7 @@ def redact(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([texts if i == place else c for i, c in enumerate(batch.columns)],
                                              schema=batch.schema)
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(in_slices(run), docs.schema)
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from operator import eq
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,10 +101,12 @@ def train(trusted: DataFrame) -> np.ndarray:
 
 def surprise_of(model: np.ndarray):
     """A function of a binary text column: its summed negative log probability and places."""
-    @F.pandas_udf("surprise double, places long")
-    def surprise(texts: pd.Series) -> pd.DataFrame:
-        rows = [(-float(model.take(found).sum(dtype=np.float64)), len(found)) for found in map(grams, texts)]
-        return pd.DataFrame(rows, columns=["surprise", "places"])
+    @F.arrow_udf("surprise double, places long")
+    def surprise(texts: pa.Array) -> pa.Array:
+        found = (grams(text.as_buffer().to_pybytes()) for text in texts)
+        rows = [(-float(model.take(f).sum(dtype=np.float64)), len(f)) for f in found]
+        return pa.StructArray.from_arrays([pa.array([s for s, _ in rows], pa.float64()),
+                                           pa.array([n for _, n in rows], pa.int64())], ["surprise", "places"])
 
     return surprise
 

@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacekeeper.llm.common import checkpointed, connected_components, read_text_table, text_or_empty
+from pacekeeper.llm.common import (checkpointed, connected_components, in_slices, read_text_table,
+                                   text_or_empty)
 
 SEGMENTS = ((0, 22), (22, 21), (43, 21))   # first bit and width
 GENERATOR = 0b101011100011                 # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1
@@ -63,7 +64,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
                                              ["doc_id", "fingerprint"])
 
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+    return rows.mapInArrow(in_slices(run), "doc_id long, fingerprint long")
 
 
 def _remainder(words: np.ndarray) -> np.ndarray:

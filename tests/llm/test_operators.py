@@ -158,7 +158,7 @@ def test_quality(spark, docs, rows, empty):
     junk = spark.createDataFrame([(90, "#$% &&& ||| *** " * 60, "en", None, ""), (91, "SALE!! NOW!! " * 60, "xx", None, "")], DOCS)
     keep = {r.doc_id: r.keep for r in quality.judge_quality(docs.union(junk), labels).collect()}
     assert not keep[90] and not keep[91] and keep[34] and keep[35]
-    assert sum(keep[i] for i in range(30)) >= 27
+    assert all(keep[i] for i in range(20))
     assert all(r.keep for r in quality.judge_quality(docs, labels.limit(0)).collect())
     assert quality.judge_quality(empty, labels).count() == 0
     model = quality.kneser_ney(np.bincount(quality.grams(PASSAGE.encode()), minlength=quality.GRAMS))
