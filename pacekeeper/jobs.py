@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacekeeper.plans import extract, load, refresh, reports, snapshot, summaries
+from pacekeeper.plans import extract, load, refresh, repair, reports, snapshot, summaries
 from pacekeeper.streaming import elt, notifications, raw_stream, summary_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -24,6 +24,8 @@ def catalog() -> dict[str, Job]:
         "activity_metrics": summaries.activity_metrics,
         "calendar_periods": summaries.calendar_periods,
         "approx_distinct_ids_per_month": summaries.approx_distinct_ids_per_month,
+        "moving_time_pace": summaries.moving_time_pace,
+        "athlete_period_rank": summaries.athlete_period_rank,
         "refresh_summary": refresh.refresh_summary,
         "per_athlete_unified_summary": refresh.per_athlete_unified_summary,
         "incremental_summary_refresh": refresh.incremental_summary_refresh,
@@ -35,6 +37,8 @@ def catalog() -> dict[str, Job]:
         "load_staged_files": load.load_staged_files,
         "append_sink": load.append_sink,
         "source_snapshot_upsert": snapshot.source_snapshot_upsert,
+        "cursor_gap_repair": repair.cursor_gap_repair,
+        "sync_source_changes": repair.sync_source_changes,
         # streams (run until caught up)
         "notification_stream_dedup": notifications.notification_stream_dedup,
         "notification_triggered_extract": notifications.notification_triggered_extract,
@@ -52,5 +56,6 @@ def catalog() -> dict[str, Job]:
             "label_collisions", "redelivered_files", "file_event_reconciliation",
             "source_edits_not_applied", "refresh_triggers", "failed_loads",
             "notification_dedup", "notification_fields", "notified_accounts",
-            "upload_lag_by_athlete", "sport_mix_by_month")},
+            "upload_lag_by_athlete", "sport_mix_by_month", "activity_progress",
+            "overlapping_recordings")},
     }

@@ -57,6 +57,16 @@ def notification_fields(notifications: DataFrame) -> DataFrame:
         "msg_id", *[c.alias(k) for k, c in parsed.items()])
 
 
+def activity_messages(notifications: DataFrame, aspect: str) -> DataFrame:
+    """Activity ``id`` and ``publish_time`` of messages about an activity's ``create``,
+    ``update`` or ``delete``; redelivered messages repeat."""
+    fields = parse_payload(F.col("__v"))
+    parsed = with_parsed_payload(notifications).select(
+        "publish_time", *[fields[k].alias(k) for k in ("aspect_type", "object_type", "object_id")])
+    return parsed.where((F.col("aspect_type") == aspect) & (F.col("object_type") == "activity")
+                        & F.col("object_id").isNotNull()).select(F.col("object_id").alias("id"), "publish_time")
+
+
 def notified_accounts(notifications: DataFrame) -> DataFrame:
     """Accounts a batch of messages wakes: messages with a readable integer owner."""
     owner = parse_payload(F.col("__v"))["owner_id"]

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacekeeper.functions.calendar import month_start, utc_date, week_start
@@ -92,17 +92,54 @@ def aggregate_periods(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def finish_summary(grouped: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Turn integer sums (sum_k, sum_e, sum_m, total_runs) into the summary columns."""
-    k = F.col("sum_k")
-    pace = F.when(
-        k > 0,
-        round_half_away(F.col("sum_m").cast("double") / k.cast("double") * F.lit(100.0))
-        / F.lit(100.0)).otherwise(F.lit(0.0))
     return grouped.select(
         *keys, "period", "granularity",
-        (k / F.lit(100.0)).alias("total_distance_km"),
+        (F.col("sum_k") / F.lit(100.0)).alias("total_distance_km"),
         (F.col("sum_e") / F.lit(10000.0)).alias("total_elevation_gain_km"),
         F.col("total_runs").cast("long").alias("total_runs"),
-        pace.alias("average_pace_mins_per_km"))
+        pace(F.col("sum_m"), F.col("sum_k")).alias("average_pace_mins_per_km"))
+
+
+def pace(minutes: Column, distance: Column) -> Column:
+    """Minutes per km from summed hundredths of both; 0 without distance."""
+    ratio = minutes.cast("double") / distance.cast("double")
+    return F.when(distance > 0, round_half_away(ratio * F.lit(100.0)) / F.lit(100.0)).otherwise(F.lit(0.0))
+
+
+def moving_time_pace(activities: DataFrame, raw: DataFrame, first_weekday: str = "SUN") -> DataFrame:
+    """Pace from elapsed and from moving time per week and month.
+
+    Moving time comes from each id's latest raw record; 0 counts as missing. A missing time
+    adds no minutes, but its row still adds its distance.
+    """
+    latest = raw.groupBy("id").agg(F.max_by("moving_time", "fetched_at").alias("moving"))
+    timed = activities.join(latest, "id", "left").withColumn("moving", F.when(F.col("moving") != 0, F.col("moving")))
+    rows = with_periods(summary_units(timed, ["moving"]), [WEEKLY, MONTHLY], first_weekday, ["moving"])
+    sums = rows.groupBy("period", "granularity").agg(
+        F.sum("k").alias("k"), F.sum("m").alias("m"), F.sum(rounded_units(F.col("moving"), 60, 100)).alias("v"))
+    return sums.select("period", "granularity",
+                       pace(F.col("m"), F.col("k")).alias("average_pace_mins_per_km"),
+                       pace(F.col("v"), F.col("k")).alias("moving_pace_mins_per_km"))
+
+
+def athlete_period_rank(activities: DataFrame, first_weekday: str = "SUN") -> DataFrame:
+    """Athletes ranked by distance within each week and month; equal totals share a rank.
+
+    Ranks are found over the distinct totals of a period, with how many athletes have each,
+    so no task orders all athletes of a period. No distance at all ranks last.
+    """
+    keys = ["athlete_id"]
+    totals = with_periods(summary_units(activities, keys), [WEEKLY, MONTHLY], first_weekday, keys).groupBy(
+        *keys, "period", "granularity").agg(F.sum("k").alias("k"))
+    ahead = (Window.partitionBy("period", "granularity").orderBy(F.col("k").desc_nulls_last())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = totals.groupBy("period", "granularity", "k").agg(F.count(F.lit(1)).alias("athletes")).select(
+        F.col("period").alias("p"), F.col("granularity").alias("g"), F.col("k").alias("total"),
+        (F.coalesce(F.sum("athletes").over(ahead), F.lit(0)) + 1).alias("distance_rank"))
+    same = (F.col("period").eqNullSafe(F.col("p")) & (F.col("granularity") == F.col("g"))
+            & F.col("k").eqNullSafe(F.col("total")))
+    return totals.join(ranks, same).select(
+        "athlete_id", "period", "granularity", (F.col("k") / F.lit(100.0)).alias("total_distance_km"), "distance_rank")
 
 
 def period_summary(activities: DataFrame, granularities: Sequence[str] = (WEEKLY, MONTHLY),

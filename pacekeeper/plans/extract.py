@@ -86,6 +86,19 @@ def quarantine_rejected(spark: SparkSession, rejected: DataFrame, folders: Extra
         folders.quarantine)
 
 
+def write_staging(rows: DataFrame, folders: ExtractionFolders) -> None:
+    """Append activity rows to the staging folder, one folder per athlete and ``batch``.
+
+    Range partitioning on (athlete, id) gives each task a contiguous run of athletes: a
+    small athlete's batch lands in one file, a hot athlete is split by id over several
+    tasks, and all tasks write in parallel.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (rows.select(*[c for c in ACTIVITY_COLUMNS if c != "athlete_id"], "athlete_id", "batch")
+     .repartitionByRange(parts, "athlete_id", "id")
+     .write.mode("append").partitionBy("athlete_id", "batch").parquet(folders.staging))
+
+
 def new_run_id() -> int:
     """A run id that grows with time (microseconds since the epoch)."""
     return time.time_ns() // 1000
@@ -131,14 +144,7 @@ def extraction_pass(spark: SparkSession, raw: DataFrame, cursor_log: DataFrame,
     if batches.isEmpty():
         log.info("extraction run %d: no new rows, nothing staged", run_id)
     else:
-        # Range partitioning on (athlete, id) gives each task a contiguous run of
-        # athletes: a small athlete's batch lands in one file, a hot athlete is split
-        # by id over several tasks, and all tasks write in parallel.
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        (fixed.join(batches.select("athlete_id", "batch"), "athlete_id")
-         .select(*[c for c in ACTIVITY_COLUMNS if c != "athlete_id"], "athlete_id", "batch")
-         .repartitionByRange(parts, "athlete_id", "id")
-         .write.mode("append").partitionBy("athlete_id", "batch").parquet(folders.staging))
+        write_staging(fixed.join(batches.select("athlete_id", "batch"), "athlete_id"), folders)
         if after_staging is not None:
             after_staging(run_id)
         previous = cursors.select("athlete_id", F.col("cursor_text").alias("previous"))

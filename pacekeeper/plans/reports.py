@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacekeeper.operators import audit, cursor, dedup, flatten, incremental, notifications, validate
+from pacekeeper.operators import audit, cursor, dedup, efforts, flatten, incremental, notifications, validate
 from pacekeeper.operators.summary import sport_mix_by_month as sport_mix, staging_projection
 from pacekeeper.schemas import ACTIVITY_COLUMNS, BATCH_COLUMNS
 from pacekeeper.sources.staged import conform_staged, split_null_ids
@@ -160,6 +160,17 @@ def source_edits_not_applied(spark: SparkSession, tables_dir: str) -> DataFrame:
         _t(spark, tables_dir, "activity_records"))
 
 
+def activity_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each activity got from message to stored row, and when."""
+    return audit.activity_progress(*[_t(spark, tables_dir, name) for name in (
+        "notifications", "raw_activities", "staged_batches", "activity_records")])
+
+
+def overlapping_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Efforts that were recorded more than once, which the summary counts twice."""
+    return efforts.overlapping_recordings(_t(spark, tables_dir, "activity_records"))
+
+
 def upload_lag_by_athlete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per athlete: records, late uploads and lag in days between start and landing."""
     return audit.upload_lag_by_athlete(dedup.current_records(_t(spark, tables_dir, "raw_activities")))
@@ -427,6 +438,30 @@ SELECT owner_id, count(*) AS messages, max(publish_time) AS last_publish_time
 FROM f WHERE owner_id IS NOT NULL GROUP BY owner_id
 """
 
+ACTIVITY_PROGRESS_SQL = _PARSED_MESSAGES + """,
+seen AS (
+  SELECT object_id AS id, 1 AS hop, publish_time AS moment FROM f
+  WHERE aspect_type = 'create' AND object_type = 'activity' AND object_id IS NOT NULL
+  UNION ALL SELECT id, 2, fetched_at FROM raw_activities
+  UNION ALL SELECT id, 3, staged_at FROM staged_batches
+  UNION ALL SELECT id, 4, NULL FROM activity_records)
+SELECT id, min(moment) FILTER (WHERE hop = 1) AS notified_at, min(moment) FILTER (WHERE hop = 2) AS first_fetched_at,
+       min(moment) FILTER (WHERE hop = 3) AS first_staged_at,
+       ['notified', 'fetched', 'staged', 'stored'][max(hop)] AS stage
+FROM seen GROUP BY id
+"""
+
+OVERLAPPING_RECORDINGS_SQL = """
+WITH r AS (SELECT DISTINCT athlete_id, id, start_datetime AS s, end_datetime AS e FROM activity_records
+           WHERE end_datetime > start_datetime),
+b AS (SELECT *, max(e) OVER (PARTITION BY athlete_id ORDER BY s, e, id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ended FROM r),
+g AS (SELECT *, sum(CASE WHEN ended IS NULL OR s >= ended THEN 1 ELSE 0 END) OVER (
+        PARTITION BY athlete_id ORDER BY s, e, id ROWS UNBOUNDED PRECEDING) AS effort FROM b)
+SELECT athlete_id, min(s) AS effort_start, max(e) AS effort_end, count(DISTINCT id) AS activities
+FROM g GROUP BY athlete_id, effort HAVING count(DISTINCT id) >= 2
+"""
+
 UPLOAD_LAG_BY_ATHLETE_SQL = f"""
 WITH {_CURSORS},
 l AS (SELECT athlete_id, epoch_us(fetched_at) // 1000000 - epoch_us(start_date) // 1000000 AS lag
