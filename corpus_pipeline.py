@@ -12,7 +12,7 @@ from pacekeeper.llm.common import broadcast_if_small, read_text_table
 from pacekeeper.llm.contamination import benchmark_matches
 from pacekeeper.llm.mixing import mix_documents
 from pacekeeper.llm.personal_data import redact
-from pacekeeper.llm.quality import with_quality
+from pacekeeper.llm.quality import keep_likely_text
 from pacekeeper.llm.simhash import near_duplicate_groups
 from pacekeeper.session import fresh_folder
 from pacekeeper.sources.tables import table_path
@@ -25,8 +25,7 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a language model trained on trusted text finds too unlikely."""
-    judged = with_quality(docs, read_text_table(spark, tables_dir, "labels"))
-    return judged.where("perplexity <= threshold").select("doc.*")
+    return keep_likely_text(docs, read_text_table(spark, tables_dir, "labels"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -161,8 +161,21 @@ def test_quality(spark, docs, rows, empty):
     assert all(keep[i] for i in range(20))
     assert all(r.keep for r in quality.judge_quality(docs, labels.limit(0)).collect())
     assert quality.judge_quality(empty, labels).count() == 0
-    model = quality.kneser_ney(np.bincount(quality.grams(PASSAGE.encode()), minlength=quality.GRAMS))
-    assert np.allclose(np.exp(model).reshape(-1, 32).sum(1), 1)
+    kept = quality.keep_likely_text(docs.union(junk), labels)
+    assert kept.columns == docs.columns and kept.count() == sum(keep.values())
+
+
+def test_language_model(spark, docs, empty):
+    model = quality.train(docs.where("doc_id < 20")).cache()
+    table = model.toPandas()
+    scores = quality.Scores(table["key"].to_numpy(np.int64), table["value"].to_numpy(np.float32))
+    for context in (b"    ", b"e. t", b"zzzz", b"\xffzz ", b"aaa "):
+        following = np.array([quality.grams(context + bytes([byte]))[-1] for byte in range(256)])
+        assert np.exp(-scores.surprise(following)).sum() == pytest.approx(1, abs=1e-4)
+    whole, parts = ({(r.id, r.text_hash): r.surprise for r in quality.surprises(docs, model, entries).collect()}
+                    for entries in (1 << 22, len(table) // 3))
+    assert whole == pytest.approx(parts, rel=1e-4) and len(whole) == docs.count()
+    assert quality.train(empty).count() == 0
 
 
 def test_archives_round_trip(spark, tmp_path):
