@@ -151,8 +151,9 @@ def marked_repeats(text: bytes) -> bytes:
     return text
 
 
-def _scorer(scores: Scores):
+def _scorer(keys: np.ndarray, values: np.ndarray, shard: int, shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = Scores(keys, values, shard, shards)   # made by the task, as it is larger than its entries
         for batch in batches:
             surprise, places = [], []
             for text in batch.column("text"):
@@ -181,9 +182,9 @@ def surprises(docs: DataFrame, model: DataFrame, shard_entries: int = SHARD_ENTR
     texts = _keyed(docs, text_or_empty().cast("binary").alias("text"))
     parts = []
     for shard in range(shards):
-        table = model.where(everywhere | (before_last % shards == shard)).toPandas()
-        scores = Scores(table["key"].to_numpy(np.int64), table["value"].to_numpy(np.float32), shard, shards)
-        part = texts.mapInArrow(in_slices(_scorer(scores)), "id long, text_hash long, surprise double, places long")
+        table = model.where(everywhere | (before_last % shards == shard)).select("key", F.col("value").cast("float")).toArrow()
+        scorer = _scorer(table["key"].to_numpy(), table["value"].to_numpy(), shard, shards)
+        part = texts.mapInArrow(in_slices(scorer), "id long, text_hash long, surprise double, places long")
         parts.append(checkpointed(part.groupBy("id", "text_hash").agg(F.max("surprise").alias("surprise"),
                                                                       F.max("places").alias("places"))))
     return reduce(DataFrame.union, parts).groupBy("id", "text_hash").agg(
