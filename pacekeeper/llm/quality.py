@@ -207,7 +207,7 @@ def judged_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     good = rows.join(trusted, F.col("doc_id").cast("long") == F.col("trusted_id"), "left_semi")
     mean = F.sum("surprise") / F.greatest(F.sum("places"), F.lit(1))
     overall_mean = good.agg(mean).first()[0] or 0.0
-    means = good.groupBy("of").agg(mean.alias("mean"))
+    means = broadcast_if_small(good.groupBy("of").agg(mean.alias("mean")))
 
     def level(average: Column) -> Column:
         return (F.col("surprise") + PRIOR_PLACES * average) / (F.col("places") + PRIOR_PLACES)
