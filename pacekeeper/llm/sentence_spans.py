@@ -15,21 +15,30 @@ from pacekeeper.llm.common import read_text_table, text_or_empty
 
 SPAN_SENTENCES = 3
 MIN_SPAN_WORDS = 12
-LONGEST_SENTENCE = 16   # words; text without sentence ends is cut after so many
+LONGEST_SENTENCE = 16   # words; longer ones are cut after each word with the smallest hash nearby
+NEARBY_WORDS = 3
 SENTENCE_END = re.compile(rb"[.!?]\s+|\n\s*")
-LONG_PIECE = re.compile(rb"\s*+(?:\S++\s++){%d}" % LONGEST_SENTENCE)
+WORD = re.compile(rb"\S++\s*+")
+
+
+def cuts(sentence: bytes) -> list[int]:
+    """Where to cut a long sentence: equal words get equal cuts, whatever stands farther off."""
+    words = sentence.split()
+    if len(words) <= LONGEST_SENTENCE:
+        return []
+    hashes = np.array([xxhash.xxh64_intdigest(word) for word in words], np.uint64)
+    around = np.pad(hashes, NEARBY_WORDS, constant_values=np.iinfo(np.uint64).max)
+    least = np.lib.stride_tricks.sliding_window_view(around, 2 * NEARBY_WORDS + 1).min(1)
+    ends = [m.end() for m in WORD.finditer(sentence)]
+    return [ends[k] for k in np.flatnonzero(hashes == least).tolist() if k < len(words) - 1]
 
 
 def sentence_ends(text: bytes) -> list[int]:
-    """End offset of each sentence, its trailing white space included."""
+    """End offset of each sentence or piece of a long one, its trailing white space included."""
     ends, start = [], 0
     for end in [m.end() for m in SENTENCE_END.finditer(text)] + [len(text)]:
-        while end - start > 2 * LONGEST_SENTENCE:   # else it can't have that many words
-            piece = LONG_PIECE.match(text, start, end)
-            if not piece or piece.end() == end:
-                break
-            start = piece.end()
-            ends.append(start)
+        if end - start > 2 * LONGEST_SENTENCE:   # else it can't have that many words
+            ends += [start + cut for cut in cuts(text[start:end])]
         if end > start:
             ends.append(end)
         start = end

@@ -123,6 +123,16 @@ def test_repeated_sentences_go(docs, rows, empty):
     assert sentence_spans.remove_repeated_sentences(empty).count() == 0
 
 
+def test_passages_inside_long_sentences_go(spark):
+    rng = random.Random(5)
+    words = lambda n: sentence(rng, n)[:-2]
+    passage = words(80)
+    texts = [(1, f"{words(21)} {passage} {words(30)}"), (2, f"{words(34)} {passage} {words(9)}")]
+    got = {r.doc_id: r.text for r in sentence_spans.remove_repeated_sentences(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert got[1] == texts[0][1]
+    assert len(got[2].split()) < 34 + 9 + 30
+
+
 def test_personal_data():
     weights, rng, hits, wrong, missed = personal_data.span_weights(), random.Random(99), 0, 0, 0
     for _ in range(500):
