@@ -45,24 +45,28 @@ def sentence_ends(text: bytes) -> list[int]:
     return ends
 
 
+def run_ends(sizes: list[int]) -> np.ndarray:
+    """Where the run from each sentence ends: after ``SPAN_SENTENCES`` sentences or, if these
+    are short, after as many as hold ``MIN_SPAN_WORDS`` words. Runs that the text ends too
+    early for are left out; they are the last ones."""
+    before = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    ends = np.maximum(np.searchsorted(before, before[:-1] + MIN_SPAN_WORDS), np.arange(len(sizes)) + SPAN_SENTENCES)
+    return ends[ends <= len(sizes)]
+
+
 def span_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first sentence of each run of ``SPAN_SENTENCES`` sentences that holds at
-    least ``MIN_SPAN_WORDS`` words. White space counts as one blank."""
+    """Hash and first sentence of each run of sentences (see ``run_ends``). White space
+    counts as one blank."""
     start, hashes, sizes = 0, [], []
     for end in sentence_ends(text):
         words = text[start:end].split()
         hashes.append(xxhash.xxh64_intdigest(b" ".join(words)))
         sizes.append(len(words))
         start = end
-    if len(hashes) < SPAN_SENTENCES:
-        return np.empty(0, np.int64), np.empty(0, np.int32)
-    windows = np.lib.stride_tricks.sliding_window_view
-    packed = np.ascontiguousarray(windows(np.array(hashes, np.uint64), SPAN_SENTENCES)).tobytes()
-    width = 8 * SPAN_SENTENCES
-    first = np.flatnonzero(windows(np.array(sizes), SPAN_SENTENCES).sum(1) >= MIN_SPAN_WORDS)
-    spans = np.array([xxhash.xxh64_intdigest(packed[i * width:(i + 1) * width]) for i in first.tolist()],
+    packed = np.array(hashes, np.uint64).tobytes()
+    spans = np.array([xxhash.xxh64_intdigest(packed[8 * i:8 * end]) for i, end in enumerate(run_ends(sizes).tolist())],
                      np.uint64)
-    return spans.view(np.int64), first.astype(np.int32)
+    return spans.view(np.int64), np.arange(len(spans), dtype=np.int32)
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,8 +86,10 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, starts in zip(batch.column("text"), batch.column("repeated").to_pylist()):
             text = text.as_buffer().to_pybytes()
             ends = sentence_ends(text)
-            drop = {first + k for first in starts or () for k in range(SPAN_SENTENCES)}
-            if drop:
+            drop = set()
+            if starts:
+                until = run_ends([len(text[a:b].split()) for a, b in zip([0, *ends], ends)]).tolist()
+                drop.update(*[range(first, until[first]) for first in starts])
                 text = b"".join(text[a:b] for i, (a, b) in enumerate(zip([0, *ends], ends)) if i not in drop)
             texts.append(text)
             sentences.append(len(ends))
@@ -96,7 +102,8 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_sentences(docs: DataFrame) -> DataFrame:
     """Remove the sentences that a repeated run of sentences covers, but for its first place.
 
-    Every run of three consecutive sentences is hashed. Of equal runs, the one in the
+    Every run of three consecutive sentences is hashed, and a longer one where three hold
+    fewer than ``MIN_SPAN_WORDS`` words. Of equal runs, the one in the
     smallest ``doc_id`` (then the earliest sentence) stays; sentences under any other one
     go, also when it repeats within one document. Returns one row per row of ``docs``:
     ``doc_id``, the ``text`` that is left, ``n_sentences`` and ``n_removed``. Null texts

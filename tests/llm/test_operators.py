@@ -133,6 +133,13 @@ def test_passages_inside_long_sentences_go(spark):
     assert len(got[2].split()) < 34 + 9 + 30
 
 
+def test_repeated_short_lines_go(spark):
+    menu = "".join(f"Item {k}.\n" for k in range(40))
+    docs = spark.createDataFrame([(1, menu), (2, menu), (3, "One. Two. Three."), (4, "One. Two. Three.")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in sentence_spans.remove_repeated_sentences(docs).collect()}
+    assert got == {1: menu, 2: "", 3: "One. Two. Three.", 4: "One. Two. Three."}
+
+
 def test_personal_data():
     weights, rng, hits, wrong, missed = personal_data.span_weights(), random.Random(99), 0, 0, 0
     for _ in range(500):
