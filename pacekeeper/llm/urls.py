@@ -22,7 +22,8 @@ RULES = (
 )
 SERVING_PREFIX = r"^(www|m|blog)\."
 LINK = r"""(?i)\s(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
-DAMPING, STEPS, STEPS_PER_CHECKPOINT = 0.85, 12, 4
+DAMPING, STEPS_PER_CHECKPOINT = 0.85, 4
+TOLERANCE = 1e-5   # largest change of a score between two checkpoints at which propagation ends
 DISTRUST_THRESHOLD = 0.5
 
 
@@ -66,8 +67,8 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Personalised PageRank of two kinds in one pass over the links.
 
     ``seeds`` has ``host``, ``trust`` and ``distrust`` in [0, 1]. A host's trust is split
-    over the hosts that it links to, its distrust over the hosts that link to it. A fixed
-    number of steps leaves out less than ``DAMPING ** STEPS`` of all weight.
+    over the hosts that it links to, its distrust over the hosts that link to it. Steps are
+    repeated until no score changes by more than ``TOLERANCE``.
     """
     steps = links.select(F.lit("trust").alias("kind"), F.col("host").alias("src"), F.col("to").alias("dst")).union(
         links.select(F.lit("distrust"), "to", "host"))
@@ -76,13 +77,16 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
     start = checkpointed(seeds.select("host", F.explode(F.create_map(
         F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "seed")).where("seed > 0").select(
             "kind", "host", (F.col("seed") * (1 - DAMPING)).alias("score")))
-    score = start
-    for step in range(1, STEPS + 1):
-        moved = steps.join(score.withColumnRenamed("host", "src"), ["kind", "src"]).select(
-            "kind", F.col("dst").alias("host"), (F.col("score") * DAMPING / F.col("degree")).alias("score"))
-        score = moved.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % STEPS_PER_CHECKPOINT == 0:
-            score = checkpointed(score)
+    score, change = start, 1.0
+    while change > TOLERANCE * (1 - DAMPING):
+        before = score
+        for _ in range(STEPS_PER_CHECKPOINT):
+            moved = steps.join(score.withColumnRenamed("host", "src"), ["kind", "src"]).select(
+                "kind", F.col("dst").alias("host"), (F.col("score") * DAMPING / F.col("degree")).alias("score"))
+            score = moved.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        score = checkpointed(score)
+        change = score.union(before.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(
+            F.abs(F.sum("score")).alias("change")).agg(F.max("change")).first()[0] or 0.0
     kind = lambda name: F.sum(F.when(F.col("kind") == name, F.col("score")).otherwise(0.0)) / (1 - DAMPING)
     return score.groupBy("host").agg(kind("trust").alias("trust"), kind("distrust").alias("distrust"))
 

@@ -219,6 +219,19 @@ def test_url_verdicts(spark):
     assert got[8][:3] == ("d.com", "", None)
 
 
+def test_reputation_is_carried_to_the_end(spark):
+    links = [("a", "b"), ("b", "a"), ("b", "c"), ("c", "b"), ("c", "d"), ("d", "a")]
+    got = {r.host: (r.trust, r.distrust) for r in urls.propagate(
+        spark.createDataFrame(links, "host string, to string"),
+        spark.createDataFrame([("a", 1.0, 0.0), ("d", 0.0, 0.5)], "host string, trust double, distrust double")).collect()}
+    moves = np.zeros((4, 4))
+    for a, b in links:
+        moves["abcd".index(b), "abcd".index(a)] = 1
+    for kind, (matrix, seed) in enumerate([(moves, [1, 0, 0, 0]), (moves.T, [0, 0, 0, 0.5])]):
+        want = np.linalg.solve(np.eye(4) - urls.DAMPING * matrix / matrix.sum(0), seed)
+        assert [got[host][kind] for host in "abcd"] == pytest.approx(want, abs=1e-4)
+
+
 def test_mixture(docs, rows, empty):
     plan = mixing.repetition_plan(docs)
     sizes = defaultdict(int)
