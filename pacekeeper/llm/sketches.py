@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pacekeeper.llm.common import WHITESPACE, checkpointed, let, read_text_table, text_or_empty
 
 SHINGLE_WORDS = 5
-FRACTION = 1 / 8
+FRACTION = 1 / 2   # with less, the likeness of texts under 50 words is mostly chance
 
 
 def sketch(text: Column, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -257,3 +257,11 @@ def test_sketches(docs, rows, empty):
         assert got[doc_id].n_chars == len(text) and 0 <= got[doc_id].near_edited <= 1
     assert got[3].fingerprint == got[30].fingerprint
     assert sketches.edited_text_likeness(empty).count() == 0
+
+
+def test_sketches_of_short_texts(spark):
+    rng = random.Random(8)
+    texts = [sentence(rng, 30).split() for _ in range(200)]
+    pairs = spark.createDataFrame([(" ".join(t), " ".join(t[:22] + t[:8])) for t in texts], "a string, b string")
+    found = [r[0] for r in pairs.select(sketches.likeness(sketches.sketch(F.col("a")), sketches.sketch(F.col("b")))).collect()]
+    assert sum(value == 0 for value in found) <= 2   # 18 of 34 runs of words are shared
