@@ -9,6 +9,7 @@ document's n-grams by a shuffle would write many times the size of the corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import eq
 
@@ -26,6 +27,8 @@ COUNTED_BYTES = 1 << 23          # of text whose n-grams a task counts at once
 SCORED_BYTES = 1 << 19
 PRIOR_PLACES = 200       # how many average places every text starts with, so that short texts aren't judged by a few
 SPREADS = 4.0            # how many 50 % to 95 % quantile distances a text may lie above the median
+FOLDS = 2                # trusted texts are scored by a model of the other folds, all others by the model ``FOLDS`` of all
+FEWEST = 50              # texts that a language's threshold is taken from
 REPEAT = b"#Q#Q"         # signs and capitals in turn, which trusted text hardly has
 
 
@@ -201,12 +204,26 @@ def judged_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``text_hash`` that it was scored under. See ``judge_quality``."""
     trusted = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select(
         F.col("doc_id").cast("long").alias("trusted_id")).distinct().hint("merge")   # they grow with the corpus
-    model = train(docs.select("doc_id", "text").join(trusted, F.col("doc_id").cast("long") == F.col("trusted_id"), "left_semi"))
+    texts = checkpointed(_keyed(docs, text_or_empty().alias("text")).join(
+        trusted, F.col("id") == F.col("trusted_id"), "left").dropDuplicates(["id", "text_hash"]).select("id", "text_hash", "text", F.when(
+            F.col("trusted_id").isNotNull(), F.pmod("text_hash", F.lit(FOLDS))).otherwise(FOLDS).cast("int").alias("model")))
+    known = texts.where(F.col("model") < FOLDS)
+
+    def spelled(m: int) -> DataFrame:
+        return surprises(texts.where(F.col("model") == m).select(F.col("id").alias("doc_id"), "text"),
+                         train(known.where(F.col("model") != m)))
+
+    with ThreadPoolExecutor(FOLDS + 1) as pool:   # their many short jobs leave room for each other
+        spelling = reduce(DataFrame.union, pool.map(spelled, range(FOLDS + 1)))
+    scores = spelling.join(texts.select("id", "text_hash", (F.col("model") < FOLDS).alias("trusted")), ["id", "text_hash"])
     language = F.coalesce(F.col("lang").cast("string"), F.lit(""))
-    rows = checkpointed(_keyed(docs, "doc_id", "lang", language.alias("of")).join(surprises(docs, model), ["id", "text_hash"]))
-    good = rows.join(trusted, F.col("doc_id").cast("long") == F.col("trusted_id"), "left_semi")
+    rows = checkpointed(_keyed(docs, "doc_id", "lang", language.alias("of")).join(scores, ["id", "text_hash"]))
     mean = F.sum("surprise") / F.greatest(F.sum("places"), F.lit(1))
-    overall_mean = good.agg(mean).first()[0] or 0.0
+    overall_mean = rows.where("trusted").agg(mean).first()[0]
+    none_trusted, overall_mean = overall_mean is None, overall_mean or 0.0
+    enough = broadcast_if_small(rows.groupBy("of").agg(F.count_if("trusted").alias("n_trusted"), F.count("*").alias("n")).where(
+        F.col("n") >= FEWEST).select("of", (F.col("n_trusted") >= FEWEST).alias("by_trusted")))
+    good = rows.join(enough, "of").where("trusted OR NOT by_trusted")
     means = broadcast_if_small(good.groupBy("of").agg(mean.alias("mean")))
 
     def level(average: Column) -> Column:
@@ -214,13 +231,14 @@ def judged_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     levels = good.join(means, "of").select("of", "mean", level(F.col("mean")).alias("level"))
     quantiles = F.percentile_approx("level", [0.5, 0.95], 10_000)
-    middle, high = levels.agg(quantiles).first()[0] or (float("inf"), float("inf"))
+    middle, high = rows.where("trusted").select(level(F.lit(overall_mean)).alias("level")).agg(quantiles).first()[0] or (
+        float("inf"), float("inf"))
     spread = high - middle if middle < float("inf") else 0.0
     standards = broadcast_if_small(levels.groupBy("of", "mean").agg(quantiles.alias("q")).select(
         "of", "mean", (F.col("q")[0] + SPREADS * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(spread))).alias("limit")))
     return rows.join(standards, "of", "left").select(
         "doc_id", "lang", "id", "text_hash", F.exp(level(F.coalesce("mean", F.lit(overall_mean)))).alias("perplexity"),
-        F.exp(F.coalesce("limit", F.lit(middle + SPREADS * spread))).alias("threshold"))
+        F.exp(F.lit(float("inf")) if none_trusted else F.coalesce("limit", F.lit(middle + SPREADS * spread))).alias("threshold"))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -228,8 +246,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Trusted text is all text labelled ``quality`` 1 and not ``toxic``. A language's
     threshold lies ``SPREADS`` times the distance between the median and the 95 % quantile
-    of its trusted texts above their median (in log perplexity); that distance is taken
-    from all languages where theirs is narrower or the language has no trusted text. Returns
+    of its trusted texts above their median (in log perplexity), each scored by a model that
+    hasn't seen it. A language with fewer than ``FEWEST`` trusted texts takes both from all
+    its documents, and one with fewer documents from the trusted texts of all languages.
+    The distance is that of all languages where a language's own is narrower. Returns
     ``doc_id, lang, perplexity, threshold, keep``, one row per row of ``docs``. Null and
     empty texts have their language's average perplexity and stay, and so does everything
     if no text is trusted. A null language counts as an empty one.

@@ -182,6 +182,16 @@ def test_quality(spark, docs, rows, empty):
     assert kept.columns == docs.columns and kept.count() == sum(keep.values())
 
 
+def test_quality_of_languages_without_trusted_text(spark):
+    rng = random.Random(6)
+    other = str.maketrans("aeioubcdlmnrst", "yw\u00fc\u00f6\u00e4kgvzhpfqj")
+    texts = [(i, "".join(sentence(rng, 9) for _ in range(8)), "en") for i in range(60)]
+    texts += [(100 + i, text.translate(other), "de") for i, text, _ in texts]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int")
+    assert all(r.keep for r in quality.judge_quality(docs, labels).collect())
+
+
 def test_language_model(spark, docs, empty):
     model = quality.train(docs.where("doc_id < 20")).cache()
     table = model.toPandas()
