@@ -24,13 +24,6 @@ WEEKLY = "Weekly"
 MONTHLY = "Monthly"
 
 
-def staging_projection(activities: DataFrame) -> DataFrame:
-    """The staging view's columns: the id as ``activity_id`` and the summary inputs."""
-    return activities.select(
-        F.col("id").alias("activity_id"), "distance", "time", "elevation_gain",
-        "average_speed", "start_datetime")
-
-
 def activity_metrics(activities: DataFrame) -> DataFrame:
     """Kilometres (2 places), minutes (2), climb in km (4) and UTC date per activity row."""
     return activities.select(
@@ -82,22 +75,46 @@ def with_periods(units: DataFrame, granularities: Sequence[str], first_weekday:
     return units.select(*keys, F.inline(pairs), "k", "m", "e")
 
 
+SUMS = ("sum_k", "sum_m", "sum_e", "total_runs")
+
+
 def aggregate_periods(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Totals and pace per (keys, period, granularity) from rows with k, m, e."""
-    grouped = rows.groupBy(*keys, "period", "granularity").agg(
-        F.sum("k").alias("sum_k"), F.sum("e").alias("sum_e"),
-        F.count(F.lit(1)).alias("total_runs"), F.sum("m").alias("sum_m"))
-    return finish_summary(grouped, keys)
+    return finish_summary(_sum_periods(rows, keys), keys)
+
+
+def _sum_periods(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys, "period", "granularity").agg(
+        F.sum("k").alias("sum_k"), F.sum("m").alias("sum_m"), F.sum("e").alias("sum_e"),
+        F.count(F.lit(1)).alias("total_runs"))
+
 
+def period_sums(activities: DataFrame, keys: Sequence[str] = (), first_weekday: str = "SUN") -> DataFrame:
+    """The integer sums that weekly and monthly summaries are made of.
 
-def finish_summary(grouped: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    Sums of separate sets of rows can be added (``add_sums``), so a summary can grow with
+    its table without reading old rows again.
+    """
+    units = summary_units(activities, list(keys))
+    return _sum_periods(with_periods(units, [WEEKLY, MONTHLY], first_weekday, list(keys)), keys)
+
+
+def add_sums(sums: DataFrame, more: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row of sums for each period of either input."""
+    columns = [*keys, "period", "granularity", *SUMS]
+    return sums.select(*columns).unionByName(more.select(*columns)).groupBy(*keys, "period", "granularity").agg(
+        *[F.sum(c).alias(c) for c in SUMS])
+
+
+def finish_summary(grouped: DataFrame, keys: Sequence[str] = (), with_sums: bool = False) -> DataFrame:
     """Turn integer sums (sum_k, sum_e, sum_m, total_runs) into the summary columns."""
     return grouped.select(
         *keys, "period", "granularity",
         (F.col("sum_k") / F.lit(100.0)).alias("total_distance_km"),
         (F.col("sum_e") / F.lit(10000.0)).alias("total_elevation_gain_km"),
         F.col("total_runs").cast("long").alias("total_runs"),
-        pace(F.col("sum_m"), F.col("sum_k")).alias("average_pace_mins_per_km"))
+        pace(F.col("sum_m"), F.col("sum_k")).alias("average_pace_mins_per_km"),
+        *(["sum_k", "sum_m", "sum_e"] if with_sums else []))
 
 
 def pace(minutes: Column, distance: Column) -> Column:
@@ -169,14 +186,6 @@ def unified_summary(activities: DataFrame, keys: Sequence[str] = (),
     return period_summary(activities, (WEEKLY, MONTHLY), keys, first_weekday)
 
 
-def touched_periods(new_rows: DataFrame, first_weekday: str = "SUN",
-                    keys: Sequence[str] = ()) -> DataFrame:
-    """Distinct (keys, period, granularity) that ``new_rows`` fall into."""
-    units = summary_units(new_rows, list(keys))
-    return (with_periods(units, [WEEKLY, MONTHLY], first_weekday, list(keys))
-            .select(*keys, "period", "granularity").distinct())
-
-
 def approx_distinct_ids_per_month(activities: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact row count and a HyperLogLog++ estimate of distinct ids per month.
 

@@ -2,21 +2,27 @@
 
 One pass serves every athlete at once:
 
-1. the current cursor per athlete (the given cursor log plus cursors this package saved);
-2. the current record per id (latest fetch) that starts after its athlete's cursor;
+1. the records that landed since the last pass, one per id (latest fetch), without those
+   that an earlier pass has already seen in a fetch at least as late;
+2. of these, the ones that start after their athlete's cursor (the given cursor log plus
+   cursors this package saved);
 3. invalid records go to a quarantine table with their violated fields;
-4. valid records are flattened and those whose id is stored (or noted as staged) dropped;
+4. valid records are flattened and those whose id is stored or was staged before dropped;
 5. the new rows are fixed once, then staged as one labelled batch folder per athlete
    (``athlete_id=<id>/batch=activity_<latest end>_<run id>``), several part files
    for a big athlete, so no athlete's rows funnel through one task;
 6. only after the staging write succeeded, each athlete's cursor advances to the ISO
    text of the latest end time it staged. Athletes with no new row, or no end time,
    keep their cursor and get no cursor row;
-7. last, the staged ids are noted; only noted ids count as staged. A pass that stops
-   between these writes is made up for by the next one, which stages its rows again and
-   saves the cursor; loading inserts each id once.
-
-The raw records are read once per pass, whatever their landing time: uploads may land late.
+7. last, the register of seen ids takes in the pass: per id its latest fetch and whether
+   it was staged. A pass that stops before is made up for by the next one, which sees the
+   same records again and saves the cursor; loading inserts each id once.
+
+``extract_landed`` feeds passes from a folder where records land. Its checkpoint notes the
+files it has read, so a pass reads new files only, whatever the fetch times of their
+records, and of the register only the parts that can hold their ids. That is enough, since a
+record once passed over stays so: cursors only move on and stored ids stay. (To have
+records before a cursor that was set back, start with new folders.)
 """
 
 from __future__ import annotations
@@ -28,17 +34,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType
 
 from pacekeeper.functions.calendar import batch_label, utc_iso_text
 from pacekeeper.plans.reports import _CURSORS, _FLATTENED, _VALID_RAW
 from pacekeeper.operators import cursor, dedup, flatten, validate
 from pacekeeper.operators.incremental import not_stored_incremental
-from pacekeeper.schemas import ACTIVITY_COLUMNS, CURSOR_LOG
+from pacekeeper.schemas import ACTIVITY, ACTIVITY_COLUMNS, CURSOR_LOG
 from pacekeeper.session import fresh_folder
-from pacekeeper.sources.tables import read_table
+from pacekeeper.sources.id_register import IdRegister
+from pacekeeper.sources.tables import read_table, stream_table
 
 log = logging.getLogger(__name__)
 
+SEEN = StructType([StructField("id", LongType()), StructField("fetched_at", TimestampType()),
+                   StructField("staged", BooleanType())])
+BATCHES = "athlete_id long, row_count long, last_end timestamp, label string, batch string"
+
 
 @dataclass
 class ExtractionFolders:
@@ -46,13 +58,16 @@ class ExtractionFolders:
     staging: str
     cursors: str
     quarantine: str
-    staged_ids: str
+    seen: str
+    landed: str
 
     @classmethod
     def under(cls, root: str) -> "ExtractionFolders":
         root = root.rstrip("/")
-        return cls(f"{root}/staging", f"{root}/cursors", f"{root}/quarantine",
-                   f"{root}/staged_ids")
+        return cls(*[f"{root}/{name}" for name in ("staging", "cursors", "quarantine", "seen_ids", "landed_files")])
+
+    def register(self, spark: SparkSession) -> IdRegister:
+        return IdRegister(spark, self.seen, SEEN)
 
 
 @dataclass
@@ -72,8 +87,15 @@ def saved_cursor_log(spark: SparkSession, folders: ExtractionFolders, given: Dat
 
 def staged_ids(spark: SparkSession, folders: ExtractionFolders) -> DataFrame:
     """Ids that completed passes of this deployment have staged."""
-    spark.createDataFrame([], "id long").write.mode("ignore").parquet(folders.staged_ids)
-    return spark.read.schema("id long").parquet(folders.staged_ids)
+    return folders.register(spark).read().where("staged").select("id")
+
+
+def not_seen(records: DataFrame, register: IdRegister) -> DataFrame:
+    """Each id's latest record, unless the id was staged or seen in a fetch at least as late."""
+    known = register.rows_for(records).groupBy("id").agg(
+        F.max("fetched_at").alias("__seen_at"), F.max("staged").alias("__staged"))
+    news = F.col("__seen_at").isNull() | (~F.col("__staged") & (F.col("fetched_at") > F.col("__seen_at")))
+    return dedup.current_records(records).join(known, "id", "left").where(news).select(*records.columns)
 
 
 def quarantine_rejected(spark: SparkSession, rejected: DataFrame, folders: ExtractionFolders,
@@ -104,33 +126,32 @@ def new_run_id() -> int:
     return time.time_ns() // 1000
 
 
-def extraction_pass(spark: SparkSession, raw: DataFrame, cursor_log: DataFrame,
+def extraction_pass(spark: SparkSession, landed: DataFrame, cursor_log: DataFrame,
                     table: DataFrame, folders: ExtractionFolders,
                     run_id: int | None = None,
                     after_staging: Callable[[int], None] | None = None,
                     on_invalid: str = "quarantine") -> ExtractionResult:
-    """Run one extraction pass; see the module documentation for the steps.
+    """Run one extraction pass over records that ``landed``; see the module documentation.
 
     ``after_staging`` is called between the staging write and the cursor write (for
     monitoring); if it raises, the cursor is not saved and a rerun stages the same rows
-    again under a new run id and saves the cursor. ``on_invalid`` is ``"quarantine"`` (invalid records are set aside with their violated fields) or
-    ``"fail"`` (the pass stops before writing anything, naming the record and fields).
+    again under a new run id and saves the cursor. ``on_invalid`` is ``"quarantine"``
+    (invalid records are set aside with their violated fields) or ``"fail"`` (the pass stops
+    before writing anything, naming the record and fields).
     """
     if on_invalid not in ("quarantine", "fail"):
         raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
     run_id = run_id or new_run_id()
     cursors = cursor.current_cursors(saved_cursor_log(spark, folders, cursor_log))
-    current = dedup.current_records(raw)
-    fetched = cursor.after_cursor(current, cursors)
+    register = folders.register(spark)
+    fetched = cursor.after_cursor(not_seen(landed, register), cursors)
 
     if on_invalid == "fail":
         fetched = validate.fail_on_violation(fetched)
     valid, rejected = validate.split_valid_rejected(fetched.checkpoint(eager=True))
     quarantine_rejected(spark, rejected, folders, run_id)
 
-    rows = not_stored_incremental(flatten.flatten_activities(valid), table)
-    rows = not_stored_incremental(rows, staged_ids(spark, folders))
-    fixed = rows.checkpoint(eager=True)
+    fixed = not_stored_incremental(flatten.flatten_activities(valid), table).checkpoint(eager=True)
 
     per_athlete = fixed.groupBy("athlete_id").agg(
         F.count(F.lit(1)).alias("row_count"), F.max("end_datetime").alias("last_end"))
@@ -156,21 +177,47 @@ def extraction_pass(spark: SparkSession, raw: DataFrame, cursor_log: DataFrame,
                     .where(~F.col("last_activity_dt").eqNullSafe(F.col("previous")))
                     .drop("previous"))
         advanced.write.mode("append").parquet(folders.cursors)
-        fixed.select("id").write.mode("append").parquet(folders.staged_ids)
+    latest = landed.groupBy("id").agg(F.max("fetched_at").alias("fetched_at"))
+    register.add(latest.join(fixed.select("id", F.lit(True).alias("new")), "id", "left").select(
+        "id", "fetched_at", F.col("new").isNotNull().alias("staged")))
     return ExtractionResult(run_id, fixed.select(*ACTIVITY_COLUMNS), batches, cursors)
 
 
-def extraction_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Raw records, cursor log and activity table as they are now."""
-    return (read_table(spark, tables_dir, "raw_activities"),
-            read_table(spark, tables_dir, "cursor_log"),
-            read_table(spark, tables_dir, "activity_records"))
+State = Callable[[], tuple[DataFrame, DataFrame]]
+
+
+def extract_landed(spark: SparkSession, landed: DataFrame, read_state: State, folders: ExtractionFolders
+                   ) -> ExtractionResult:
+    """Run a pass over the files that reached the stream ``landed`` since the last call.
+
+    ``read_state`` returns the cursor log and the activity table of the moment. All new files
+    make one pass: split up, the cursors of one part could pass over records of the next.
+    Without new files nothing is written.
+    """
+    done: list[ExtractionResult] = []
+
+    def body(batch: DataFrame, epoch_id: int) -> None:
+        done.append(extraction_pass(spark, batch, *read_state(), folders))
+
+    (landed.writeStream.foreachBatch(body).option("checkpointLocation", folders.landed)
+     .trigger(availableNow=True).start().awaitTermination())
+    if done:
+        return done[-1]
+    log.info("extraction: no new files")
+    cursors = cursor.current_cursors(saved_cursor_log(spark, folders, read_state()[0]))
+    return ExtractionResult(0, spark.createDataFrame([], ACTIVITY), spark.createDataFrame([], BATCHES), cursors)
+
+
+def extraction_state(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Cursor log and activity table as they are now."""
+    return read_table(spark, tables_dir, "cursor_log"), read_table(spark, tables_dir, "activity_records")
 
 
 def _run(spark: SparkSession, tables_dir: str, work_dir: str | None, purpose: str
          ) -> ExtractionResult:
     folders = ExtractionFolders.under(work_dir or fresh_folder(spark, purpose))
-    return extraction_pass(spark, *extraction_inputs(spark, tables_dir), folders)
+    return extract_landed(spark, stream_table(spark, tables_dir, "raw_activities"),
+                          lambda: extraction_state(spark, tables_dir), folders)
 
 
 # --- jobs over a tables folder ------------------------------------------------------------

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacekeeper.operators import audit, cursor, dedup, efforts, flatten, incremental, notifications, validate
-from pacekeeper.operators.summary import sport_mix_by_month as sport_mix, staging_projection
+from pacekeeper.operators.summary import sport_mix_by_month as sport_mix
 from pacekeeper.schemas import ACTIVITY_COLUMNS, BATCH_COLUMNS
 from pacekeeper.sources.staged import conform_staged, split_null_ids
-from pacekeeper.sources.tables import read_activity_table, read_table, table_path
+from pacekeeper.sources.tables import (
+    STAGING_VIEW, publish_staging_view, read_activity_table, read_table, table_path, table_relation)
 
 log = logging.getLogger(__name__)
 
@@ -110,17 +111,9 @@ def activity_table_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_activity_table(spark, table_path(tables_dir, "activity_records"))
 
 
-def staging_view(spark: SparkSession, tables_dir: str, view_name: str = "stg_activity") -> DataFrame:
-    """Register the staging projection of the activity table as ``view_name``.
-
-    The view is SQL text over the table's path, which is looked up anew by each query, so
-    later appends show. (A view made from a DataFrame keeps the file list of that moment.)
-    """
-    path = table_path(tables_dir, "activity_records").replace("`", "``")
-    columns = staging_projection(_t(spark, tables_dir, "activity_records").limit(0)).columns
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view_name}` AS "
-              f"SELECT id AS {columns[0]}, {', '.join(columns[1:])} FROM parquet.`{path}`")
-    return spark.table(view_name)
+def staging_view(spark: SparkSession, tables_dir: str, view_name: str = STAGING_VIEW) -> DataFrame:
+    """Register the staging projection of the activity table as ``view_name``."""
+    return publish_staging_view(spark, table_relation(tables_dir, "activity_records"), view_name)
 
 
 # --- audits -----------------------------------------------------------------------------

@@ -15,11 +15,29 @@ from pyspark.sql.types import StructType
 
 from pacekeeper.schemas import ACTIVITY, ACTIVITY_COLUMNS, TABLE_SCHEMAS
 
+STAGING_VIEW = "stg_activity"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_relation(tables_dir: str, name: str) -> str:
+    """A named table as SQL text; its files are looked up whenever the text is run."""
+    return "parquet.`" + table_path(tables_dir, name).replace("`", "``") + "`"
+
+
+def publish_staging_view(spark: SparkSession, relation: str, view_name: str = STAGING_VIEW) -> DataFrame:
+    """Register the inputs of the summary as ``view_name``, with the id as ``activity_id``.
+
+    The view is SQL text over ``relation``, so each query sees the rows appended by then. (A
+    view made from a DataFrame would keep the file list of that moment.)
+    """
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view_name}` AS SELECT id AS activity_id, distance, time, "
+              f"elevation_gain, average_speed, start_datetime FROM {relation}")
+    return spark.table(view_name)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                schema: StructType | None = None) -> DataFrame:
     """Read one named table with its declared schema."""

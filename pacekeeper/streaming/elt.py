@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pacekeeper.plans.extract import ExtractionFolders
-from pacekeeper.plans.refresh import refresh_full
+from pacekeeper.plans.refresh import refresh_from_store
 from pacekeeper.schemas import SUMMARY
 from pacekeeper.session import fresh_folder
 from pacekeeper.sources.activity_store import ActivityStore
 from pacekeeper.sources.staged import staging_folder_schema
 from pacekeeper.sources.tables import read_table, stream_table, table_path
-from pacekeeper.sources.versioned import current_version_path, read_current
+from pacekeeper.sources.versioned import read_current
 from pacekeeper.streaming.file_load import start_file_load_stream
 from pacekeeper.streaming.notifications import start_triggered_extraction
 
@@ -41,18 +41,19 @@ class EltDeployment:
 
 
 def start_elt(spark: SparkSession, messages: DataFrame,
-              read_landed: Callable[[], tuple[DataFrame, DataFrame]], store: ActivityStore,
-              deployment: EltDeployment, available_now: bool = True, processing_time: str = "1 minute"
+              read_landed: Callable[[], DataFrame], read_cursors: Callable[[], DataFrame],
+              store: ActivityStore, deployment: EltDeployment, available_now: bool = True, processing_time: str = "1 minute"
               ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start extraction and load streams. With ``available_now`` each processes what is
     there and stops; the caller waits for the extraction stream before the loader when
     running them as one scheduled job. Otherwise both keep running, also from an empty
-    deployment. ``read_landed`` returns the raw records and the cursor log of the moment."""
+    deployment. ``read_landed`` returns the stream of raw records, ``read_cursors`` the cursor
+    log given from elsewhere."""
     staging = deployment.folders.staging
     spark.createDataFrame([], staging_folder_schema()).write.mode("ignore").partitionBy(
         "athlete_id", "batch").parquet(staging)
     extract_q = start_triggered_extraction(
-        spark, messages, lambda: (*read_landed(), store.read()), deployment.folders,
+        spark, messages, read_landed, lambda: (read_cursors(), store.read()), deployment.folders,
         f"{deployment.root}/checkpoints/extract", available_now=available_now,
         processing_time=processing_time)
     if available_now:
@@ -71,11 +72,10 @@ def activity_elt_stream(spark: SparkSession, tables_dir: str, work_dir: str | No
     store = ActivityStore(spark, f"{deployment.root}/activity_appends",
                           [table_path(tables_dir, "activity_records")])
     _, load_q = start_elt(spark, stream_table(spark, tables_dir, "notifications"),
-                          lambda: (read_table(spark, tables_dir, "raw_activities"),
-                                   read_table(spark, tables_dir, "cursor_log")), store, deployment)
+                          lambda: stream_table(spark, tables_dir, "raw_activities"),
+                          lambda: read_table(spark, tables_dir, "cursor_log"), store, deployment)
     load_q.awaitTermination()
-    if current_version_path(spark, deployment.summary) is None:   # nothing was new
-        refresh_full(spark, store.read(), deployment.summary)
+    refresh_from_store(store, deployment.summary)   # builds the summary if nothing was new
     return read_current(spark, deployment.summary, SUMMARY)
 
 

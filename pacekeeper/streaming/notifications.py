@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pacekeeper.plans.extract import ExtractionFolders, extraction_inputs, extraction_pass
+from pacekeeper.plans.extract import ExtractionFolders, State, extract_landed, extraction_state
 from pacekeeper.schemas import ACTIVITY_COLUMNS, NOTIFICATION
 from pacekeeper.session import fresh_folder
 from pacekeeper.sources.staged import read_staging_folder
@@ -36,22 +36,22 @@ def start_message_dedup(messages: DataFrame, output: str, checkpoint: str,
 
 
 def start_triggered_extraction(spark: SparkSession, messages: DataFrame,
-                               read_inputs: Callable[[], tuple[DataFrame, DataFrame, DataFrame]],
+                               read_landed: Callable[[], DataFrame], read_state: State,
                                folders: ExtractionFolders, checkpoint: str,
                                available_now: bool = True, processing_time: str = "1 minute"
                                ) -> StreamingQuery:
     """Run one extraction pass per non-empty micro-batch of messages.
 
-    ``read_inputs`` returns the raw records, the cursor log and the activity table. It is
-    called for every pass, as a DataFrame keeps the list of files it was made with.
-    Message contents are ignored: any message, malformed ones included, is a wake-up.
-    A pass skips ids that earlier passes staged, and saves cursors only after its files
-    are written; a replayed micro-batch therefore stages nothing twice.
+    ``read_landed`` returns the stream of raw records; each pass reads the files that landed
+    since the one before. Message contents are ignored: any message, malformed ones
+    included, is a wake-up, and one that finds no new file changes nothing. A pass skips ids
+    that earlier passes staged, and saves cursors only after its files are written; a
+    replayed micro-batch therefore stages nothing twice.
     """
     def body(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        result = extraction_pass(spark, *read_inputs(), folders)
+        result = extract_landed(spark, read_landed(), read_state, folders)
         log.info("messages batch %d woke extraction run %d", epoch_id, result.run_id)
 
     writer = messages.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint)
@@ -90,6 +90,7 @@ def notification_triggered_extract(spark: SparkSession, tables_dir: str,
     folders = ExtractionFolders.under(work)
     q = start_triggered_extraction(
         spark, stream_table(spark, tables_dir, "notifications"),
-        lambda: extraction_inputs(spark, tables_dir), folders, f"{work}/checkpoint")
+        lambda: stream_table(spark, tables_dir, "raw_activities"), lambda: extraction_state(spark, tables_dir),
+        folders, f"{work}/checkpoint")
     q.awaitTermination()
     return read_staged_rows(spark, folders.staging)

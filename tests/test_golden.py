@@ -82,19 +82,13 @@ def test_activity_metrics_round_half_away(spark):
     assert metrics[2].elevation_gain_km == 0.1205
 
 
-def test_touched_refresh_equals_full_rebuild(spark, tmp_path):
-    from pacekeeper.plans.refresh import refresh_full, refresh_touched, start_range_filter
+def test_added_rows_equal_full_rebuild(spark, tmp_path):
+    from pacekeeper.plans.refresh import add_to_summary, refresh_full
+    from pacekeeper.schemas import SUMMARY
+    from pacekeeper.sources.versioned import read_current
     table = golden_table(spark)
-    old = table.where("id in (1, 2, 5, 8)")
-    new = table.where("id not in (1, 2, 5, 8)")
     root = str(tmp_path / "summary")
-    refresh_full(spark, old, root)
-    recomputed = refresh_touched(spark, table, new, root)
+    refresh_full(spark, table.where("id in (1, 2, 5, 8)"), root)
+    add_to_summary(spark, table.where("id not in (1, 2, 5, 8)"), root)
     full = {tuple(r) for r in S.unified_summary(table).collect()}
-    assert {tuple(r) for r in recomputed.collect()} <= full
-    from pacekeeper.schemas import SUMMARY
-    from pacekeeper.sources.versioned import read_current
     assert {tuple(r) for r in read_current(spark, root, SUMMARY).collect()} == full
-    # The start-time range keeps every row of a touched period and the NULL-start row.
-    kept = start_range_filter(table, S.touched_periods(table.where("id = 9 or id = 3")))
-    assert {r.id for r in kept.collect()} >= {3, 9}

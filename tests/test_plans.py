@@ -61,15 +61,6 @@ def test_approx_distinct_within_five_percent(spark, data_root):
         assert r.total_runs == r.rows and r.approx_distinct_ids <= 1.05 * r.total_runs
 
 
-def test_touched_refresh_range_reaches_scan(spark, data_root):
-    from pacekeeper.operators.summary import touched_periods
-    from pacekeeper.plans.refresh import start_range_filter
-    table = spark.read.parquet(f"{data_root}/sf0.01/activity_records.parquet")
-    recent = table.where(F.col("start_datetime") >= F.lit("2025-01-01").cast("timestamp"))
-    text = plan_text(start_range_filter(table, touched_periods(recent)))
-    assert "PushedFilters: [" in text and "GreaterThanOrEqual(start_datetime" in text
-
-
 def test_incremental_anti_join_never_shuffles_the_table(spark, data_root):
     from pacekeeper.operators.incremental import not_stored_incremental
     tables = f"{data_root}/sf0.1"

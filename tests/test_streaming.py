@@ -78,7 +78,8 @@ def test_triggered_extraction_stages_once(spark, tables, tmp_path):
     folders = ExtractionFolders.under(str(tmp_path / "deploy"))
     q = notifications.start_triggered_extraction(
         spark, stream_table(spark, split, "notifications", max_files_per_trigger=1),
-        lambda: extract.extraction_inputs(spark, tables), folders, str(tmp_path / "ckpt"))
+        lambda: stream_table(spark, tables, "raw_activities"), lambda: extract.extraction_state(spark, tables),
+        folders, str(tmp_path / "ckpt"))
     q.awaitTermination()
     got = rows_of_spark(notifications.read_staged_rows(spark, folders.staging))
     assert_same_rows(got, rows_of_duck(duck(tables), extract.EXTRACT_ACTIVITIES_SQL))
@@ -110,7 +111,7 @@ def test_late_landed_record_is_extracted(spark, tables, tmp_path):
 
 
 def test_crash_before_cursor_is_made_up_for(spark, tables, tmp_path):
-    inputs = extract.extraction_inputs(spark, tables)
+    inputs = read_table(spark, tables, "raw_activities"), *extract.extraction_state(spark, tables)
 
     def crash(run_id):
         raise RuntimeError("stopped")
@@ -135,8 +136,9 @@ def test_pipeline_runs_on_from_an_empty_deployment(spark, tables, tmp_path):
     deployment = elt.EltDeployment(str(tmp_path / "deploy"))
     store = ActivityStore(spark, f"{deployment.root}/appends", [f"{landed}/activity_records.parquet"])
     streams = elt.start_elt(spark, stream_table(spark, landed, "notifications"),
-                            lambda: (read_table(spark, landed, "raw_activities"), read_table(spark, landed, "cursor_log")),
-                            store, deployment, available_now=False, processing_time="1 second")
+                            lambda: stream_table(spark, landed, "raw_activities"),
+                            lambda: read_table(spark, landed, "cursor_log"), store, deployment,
+                            available_now=False, processing_time="1 second")
     try:
         for name in ("raw_activities", "cursor_log", "notifications"):
             read_table(spark, tables, name).write.mode("append").parquet(f"{landed}/{name}.parquet")
