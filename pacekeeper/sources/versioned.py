@@ -13,7 +13,6 @@ its write took effect.
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 import uuid
 from collections.abc import Sequence
@@ -42,8 +41,10 @@ def new_version(root: str) -> tuple[str, str]:
 def commit_version(spark: SparkSession, root: str, version: str, path: str, adds: bool,
                    source: str | None = None) -> None:
     """Show a completely written version to readers."""
-    entry = (version, path, dt.datetime.now(dt.timezone.utc), adds, source)
-    spark.createDataFrame([entry], VERSION_LOG).coalesce(1).write.mode("append").parquet(log_path(root))
+    values = (F.lit(version), F.lit(path), F.current_timestamp(), F.lit(adds), F.lit(source))
+    entry = spark.range(0, 1, numPartitions=1).select(
+        *[value.cast(field.dataType).alias(field.name) for value, field in zip(values, VERSION_LOG)])
+    entry.write.mode("append").parquet(log_path(root))
 
 
 def write_version(df: DataFrame, root: str, source: str | None = None,
