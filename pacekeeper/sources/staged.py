@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote, urlparse
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pacekeeper.schemas import ACTIVITY, ACTIVITY_COLUMNS
 
@@ -59,23 +67,56 @@ def read_staging_folder(spark: SparkSession, staging_root: str) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("staged_at"))
 
 
+def read_named_files(spark: SparkSession, root: str, names: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Rows of the staged files with these names below ``root``, and the names that exist.
+
+    Only the named files are looked up and read; names without a file are passed over.
+    ``batch_file`` is the name that a row came from. Names are those of one load, since they
+    pass through the driver like any list of paths to read.
+    """
+    schema = StructType([*ACTIVITY.fields, StructField("batch_file", StringType())])
+    root = root.rstrip("/")
+    # Characters that mean something in a pattern stand for any one character; the exact name is checked below.
+    patterns = sorted({re.sub(r"[\\{}\[\]*?,]", "?", name) for name in names})
+    try:
+        found = spark.read.schema(ACTIVITY).parquet(f"{root}/{{{','.join(patterns)}}}") if names else None
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        found = None
+    if found is None:
+        return spark.createDataFrame([], schema), []
+    wanted, base = set(names), unquote(urlparse(root).path) + "/"
+    existing = sorted(wanted & {unquote(urlparse(file).path).removeprefix(base) for file in found.inputFiles()})
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    rows = found.select("*", F.substring_index(path, base, -1).alias("batch_file"))
+    return rows.where(F.col("batch_file").isin(existing)) if len(existing) < len(found.inputFiles()) else rows, existing
+
+
+def _conform_file(content: bytes) -> Iterator[pa.RecordBatch]:
+    schema = to_arrow_schema(ACTIVITY)
+    for batch in pq.ParquetFile(pa.BufferReader(content)).iter_batches():
+        held = set(batch.schema.names)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(f.name).cast(f.type, safe=False) if f.name in held else pa.nulls(len(batch), f.type)
+             for f in schema], schema=schema)
+
+
 def read_foreign_staged(spark: SparkSession, path: str) -> DataFrame:
     """Staged files written by another tool, conformed to the activity table's types.
 
-    Such writers store timestamps in nanoseconds, which Spark reads only as ``long``
-    (``spark.sql.legacy.parquet.nanosAsLong``), and turn integer columns holding NULLs
-    into doubles. Timestamps become ``timestamp_micros(ns div 1000)``; ``id``, ``time``
-    and ``athlete_id`` are cast back to ``long``.
+    Such a writer infers types file by file: timestamps in nanoseconds, ``time`` as an
+    integer or, where a row lacks it, as a double, columns without any value as type null.
+    No schema fits all files, so each is decoded by its own types. Missing columns are
+    NULL. ``batch_file`` is the file's path. A task holds the files of one scan
+    partition (``spark.sql.files.maxPartitionBytes``) or one larger file.
     """
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    df = spark.read.parquet(path)
-    cols = []
-    for f in ACTIVITY.fields:
-        if f.name not in df.columns:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-            continue
-        c = F.col(f.name)
-        if isinstance(f.dataType, TimestampType) and isinstance(df.schema[f.name].dataType, LongType):
-            c = F.timestamp_micros(F.floor(c / F.lit(1000)).cast("long"))
-        cols.append(c.cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+                for rows in _conform_file(content.as_buffer()):
+                    yield rows.append_column("batch_file", pa.array([file] * len(rows), pa.string()))
+
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+    return files.mapInArrow(decode, StructType([*ACTIVITY.fields, StructField("batch_file", StringType())]))

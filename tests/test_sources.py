@@ -70,7 +70,7 @@ def test_foreign_staged_files(spark, tmp_path):
     path = tmp_path / "foreign.parquet"
     frame.to_parquet(path, coerce_timestamps=None, allow_truncated_timestamps=False)
     got = read_foreign_staged(spark, str(path))
-    assert got.columns == ACTIVITY_COLUMNS
+    assert got.columns == [*ACTIVITY_COLUMNS, "batch_file"]
     rows = {r.id: r for r in got.collect()}
     assert rows[1].time == 1500 and rows[2].time is None
     assert rows[1].start_datetime == dt.datetime(2023, 12, 31, 8, 0, 0, 123456)
