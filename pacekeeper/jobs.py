@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacekeeper.plans import extract, load, refresh, repair, reports, snapshot, summaries
-from pacekeeper.streaming import elt, notifications, raw_stream, summary_stream
+from pacekeeper.plans import extract, load, refresh, register, repair, reports, snapshot, summaries
+from pacekeeper.streaming import elt, notifications, raw_stream, summary_history, summary_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -36,6 +36,7 @@ def catalog() -> dict[str, Job]:
         "valid_rejected_split": extract.valid_rejected_split,
         "load_staged_files": load.load_staged_files,
         "append_sink": load.append_sink,
+        "stored_id_register": register.stored_id_register,
         "source_snapshot_upsert": snapshot.source_snapshot_upsert,
         "cursor_gap_repair": repair.cursor_gap_repair,
         "sync_source_changes": repair.sync_source_changes,
@@ -43,6 +44,7 @@ def catalog() -> dict[str, Job]:
         "notification_stream_dedup": notifications.notification_stream_dedup,
         "notification_triggered_extract": notifications.notification_triggered_extract,
         "raw_stream_validate_flatten": raw_stream.raw_stream_validate_flatten,
+        "summary_history": summary_history.summary_history,
         "streaming_unified_summary": summary_stream.streaming_unified_summary,
         "activity_elt_stream": elt.activity_elt_stream,
         # reports and audits
