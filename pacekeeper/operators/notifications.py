@@ -1,8 +1,8 @@
 """Webhook message payloads: strict, failure-tolerant parsing.
 
-Payloads are parsed as Spark VARIANT values. A payload that is empty, truncated or not
-a JSON object gives ``parse_ok = false``. Each field is typed exactly: a value of
-another JSON type gives NULL for that field only.
+A payload that is empty, truncated, not UTF-8 or not a JSON object gives ``parse_ok = false``.
+Fields are read as VARIANT values and typed exactly: a value of another JSON type gives NULL
+for that field only. Where an object repeats a key, its last value counts.
 """
 
 from __future__ import annotations
@@ -14,40 +14,41 @@ from pacekeeper.operators.dedup import notification_dedup
 
 
 LAST_SECOND = 253_402_300_799   # of the year 9999; later times (such as nanoseconds) give NULL
+FIELDS = ("aspect_type", "object_type", "object_id", "owner_id", "event_time")
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
-def _typed(v: Column, key: str, json_type: str, spark_type: str) -> Column:
-    value = F.variant_get(v, f"$.{key}", "variant")
-    is_type = F.schema_of_variant(value) == F.lit(json_type)
-    return F.when(is_type, F.variant_get(v, f"$.{key}", spark_type))
+def _typed(value: Column, json_type: str, spark_type: str) -> Column:
+    return F.when(F.schema_of_variant(value) == F.lit(json_type), F.variant_get(value, "$", spark_type))
 
 
 def parse_payload(v: Column) -> dict[str, Column]:
-    """Typed payload fields from the parsed payload ``v`` (a VARIANT column, NULL when
-    the payload was not valid JSON)."""
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    seconds = _typed(v, "event_time", "BIGINT", "bigint")
-    fields = {
-        "aspect_type": _typed(v, "aspect_type", "STRING", "string"),
-        "object_type": _typed(v, "object_type", "STRING", "string"),
-        "object_id": _typed(v, "object_id", "BIGINT", "bigint"),
-        "owner_id": _typed(v, "owner_id", "BIGINT", "bigint"),
+    """Typed payload fields from the parsed payload ``v`` (a struct of VARIANT values, NULL
+    when the payload was not a complete JSON object)."""
+    seconds = _typed(v["event_time"], "BIGINT", "bigint")
+    return {
+        "parse_ok": v.isNotNull(),
+        "aspect_type": _typed(v["aspect_type"], "STRING", "string"),
+        "object_type": _typed(v["object_type"], "STRING", "string"),
+        "object_id": _typed(v["object_id"], "BIGINT", "bigint"),
+        "owner_id": _typed(v["owner_id"], "BIGINT", "bigint"),
         "event_time": F.timestamp_seconds(F.when(F.abs(seconds) <= LAST_SECOND, seconds)),
     }
-    return {"parse_ok": is_object,
-            **{k: F.when(is_object, c) for k, c in fields.items()}}
 
 
 def with_parsed_payload(messages: DataFrame) -> DataFrame:
-    """Messages plus ``__v``, the payload parsed once (NULL for empty or broken JSON).
+    """Messages plus ``__v``, the payload's fields (NULL for empty or broken JSON).
 
     Parsing sits in its own projection so every field reads the same parsed value. The
-    parser stops after the first value; text that follows it only fails inside brackets.
+    parsers stop after the first value; text that follows it only fails inside brackets.
     """
     text = F.col("payload").cast("string")
-    whole = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-             & F.try_parse_json(F.concat(F.lit('{"p":'), text, F.lit("}"))).isNotNull())
-    return messages.withColumn("__v", F.when(whole, F.try_parse_json(text)))
+    whole = (F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull()
+             & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+             & F.json_object_keys(F.concat(F.lit('{"p":'), text, F.lit("}"))).isNotNull()
+             & F.from_json(text, "none STRING, broken STRING", STRICT)["broken"].isNull())
+    fields = F.from_json(text, ", ".join(f"{name} VARIANT" for name in FIELDS))
+    return messages.withColumn("__v", F.when(whole, fields))
 
 
 def notification_fields(notifications: DataFrame) -> DataFrame:

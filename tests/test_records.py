@@ -116,12 +116,15 @@ def test_append_twice_adds_nothing(spark, tmp_path):
 def test_only_whole_payloads_parse(spark):
     # Made-up webhook payloads, some broken on purpose.
     payloads = {1: '{"owner_id": 5}', 2: '{"owner_id": 5} junk', 3: '{"owner_id": 5}{"owner_id": 6}', 4: '{"owner_id": 5',
-                5: '', 6: '{"owner_id": 7, "event_time": 1700000000000000000}', 7: '[1]'}
-    rows = [(k, None, v.encode()) for k, v in payloads.items()]
+                5: '', 6: '{"owner_id": 7, "event_time": 1700000000000000000}', 7: '[1]',
+                8: '{"owner_id": 8, "updates": {"a": 1, "a": 2}, "x": 1, "x": 2}', 9: "{'owner_id': 9}",
+                10: '{"owner_id": 10, "name": "\xff"}', 11: '{"owner_id": "11"}', 12: '{"owner_id": 5}] [{}'}
+    rows = [(k, None, v.encode("latin-1")) for k, v in payloads.items()]
     got = {r.msg_id: (r.parse_ok, r.owner_id, r.event_time) for r in notification_fields(spark.createDataFrame(
         rows, "msg_id long, publish_time timestamp, payload binary")).collect()}
     broken = (False, None, None)
-    assert got == {1: (True, 5, None), 2: broken, 3: broken, 4: broken, 5: broken, 6: (True, 7, None), 7: broken}
+    whole = {1: (True, 5, None), 6: (True, 7, None), 8: (True, 8, None), 11: (True, None, None)}
+    assert got == {k: whole.get(k, broken) for k in payloads}
 
 
 def test_cursor_text_may_have_fractions(spark):
