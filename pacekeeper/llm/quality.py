@@ -9,9 +9,7 @@ document's n-grams by a shuffle would write many times the size of the corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +25,8 @@ COUNTED_BYTES = 1 << 23          # of text whose n-grams a task counts at once
 SCORED_BYTES = 1 << 19
 PRIOR_PLACES = 200       # how many average places every text starts with, so that short texts aren't judged by a few
 SPREADS = 4.0            # how many 50 % to 95 % quantile distances a text may lie above the median
-FOLDS = 2                # trusted texts are scored by a model of the other folds, all others by the model ``FOLDS`` of all
+HELD_OUT = 4             # one trusted text in so many is kept from the model and sets the thresholds
 FEWEST = 50              # texts that a language's threshold is taken from
-REPEAT = b"#Q#Q"         # signs and capitals in turn, which trusted text hardly has
 
 
 def _bytes(count: int) -> int:
@@ -146,21 +143,13 @@ class Scores:
         return result
 
 
-def marked_repeats(text: bytes) -> bytes:
-    """The text with each word that repeats the one before it replaced by an unlikely one."""
-    words = text.split()
-    if any(map(eq, words[1:], words)):
-        return b" ".join([words[0], *[REPEAT if a == b else b for a, b in zip(words, words[1:])]])
-    return text
-
-
 def _scorer(keys: np.ndarray, values: np.ndarray, shard: int, shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = Scores(keys, values, shard, shards)   # made by the task, as it is larger than its entries
         for batch in batches:
             surprise, places = [], []
             for text in batch.column("text"):
-                found = grams(marked_repeats(text.as_buffer().to_pybytes()))
+                found = grams(text.as_buffer().to_pybytes())
                 surprise.append(sum(float(scores.surprise(found[k:k + SCORED_BYTES]).sum())
                                     for k in range(0, len(found), SCORED_BYTES)))
                 places.append(len(found))
@@ -202,28 +191,25 @@ def _keyed(docs: DataFrame, *columns: Column) -> DataFrame:
 def judged_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity`` and ``threshold`` of every row, with the ``id`` and
     ``text_hash`` that it was scored under. See ``judge_quality``."""
-    trusted = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select(
-        F.col("doc_id").cast("long").alias("trusted_id")).distinct().hint("merge")   # they grow with the corpus
-    texts = checkpointed(_keyed(docs, text_or_empty().alias("text")).join(
-        trusted, F.col("id") == F.col("trusted_id"), "left").dropDuplicates(["id", "text_hash"]).select("id", "text_hash", "text", F.when(
-            F.col("trusted_id").isNotNull(), F.pmod("text_hash", F.lit(FOLDS))).otherwise(FOLDS).cast("int").alias("model")))
-    known = texts.where(F.col("model") < FOLDS)
-
-    def spelled(m: int) -> DataFrame:
-        return surprises(texts.where(F.col("model") == m).select(F.col("id").alias("doc_id"), "text"),
-                         train(known.where(F.col("model") != m)))
-
-    with ThreadPoolExecutor(FOLDS + 1) as pool:   # their many short jobs leave room for each other
-        spelling = reduce(DataFrame.union, pool.map(spelled, range(FOLDS + 1)))
-    scores = spelling.join(texts.select("id", "text_hash", (F.col("model") < FOLDS).alias("trusted")), ["id", "text_hash"])
+    trusted = broadcast_if_small(labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select(
+        F.col("doc_id").cast("long").alias("trusted_id")).distinct())
+    held_out = F.pmod("text_hash", F.lit(HELD_OUT)) == 0
+    learned = _keyed(docs, text_or_empty().alias("text")).where(~held_out).join(
+        trusted, F.col("id") == F.col("trusted_id"), "left_semi")
+    scores = surprises(docs, train(learned))
     language = F.coalesce(F.col("lang").cast("string"), F.lit(""))
-    rows = checkpointed(_keyed(docs, "doc_id", "lang", language.alias("of")).join(scores, ["id", "text_hash"]))
+    known = F.col("trusted_id").isNotNull()
+    rows = checkpointed(
+        _keyed(docs, "doc_id", "lang", language.alias("of")).join(scores, ["id", "text_hash"])
+        .join(trusted, F.col("id") == F.col("trusted_id"), "left")
+        .withColumns({"trusted": known & held_out, "learned": known & ~held_out}).drop("trusted_id"))
     mean = F.sum("surprise") / F.greatest(F.sum("places"), F.lit(1))
     overall_mean = rows.where("trusted").agg(mean).first()[0]
     none_trusted, overall_mean = overall_mean is None, overall_mean or 0.0
-    enough = broadcast_if_small(rows.groupBy("of").agg(F.count_if("trusted").alias("n_trusted"), F.count("*").alias("n")).where(
+    unseen = rows.where("NOT learned")
+    enough = broadcast_if_small(unseen.groupBy("of").agg(F.count_if("trusted").alias("n_trusted"), F.count("*").alias("n")).where(
         F.col("n") >= FEWEST).select("of", (F.col("n_trusted") >= FEWEST).alias("by_trusted")))
-    good = rows.join(enough, "of").where("trusted OR NOT by_trusted")
+    good = unseen.join(enough, "of").where("trusted OR NOT by_trusted")
     means = broadcast_if_small(good.groupBy("of").agg(mean.alias("mean")))
 
     def level(average: Column) -> Column:
@@ -246,13 +232,14 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Trusted text is all text labelled ``quality`` 1 and not ``toxic``. A language's
     threshold lies ``SPREADS`` times the distance between the median and the 95 % quantile
-    of its trusted texts above their median (in log perplexity), each scored by a model that
-    hasn't seen it. A language with fewer than ``FEWEST`` trusted texts takes both from all
-    its documents, and one with fewer documents from the trusted texts of all languages.
+    of its trusted texts above their median (in log perplexity). Both come from the trusted
+    texts that the model hasn't seen, one in ``HELD_OUT``. A language with fewer than ``FEWEST``
+    of these takes both from all its documents that the model hasn't seen, and one with
+    fewer documents from the held-out texts of all languages.
     The distance is that of all languages where a language's own is narrower. Returns
     ``doc_id, lang, perplexity, threshold, keep``, one row per row of ``docs``. Null and
     empty texts have their language's average perplexity and stay, and so does everything
-    if no text is trusted. A null language counts as an empty one.
+    if no trusted text is held out. A null language counts as an empty one.
     """
     return judged_texts(docs, labels).select("doc_id", "lang", "perplexity", "threshold",
                                              (F.col("perplexity") <= F.col("threshold")).alias("keep"))
