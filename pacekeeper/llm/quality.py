@@ -25,7 +25,7 @@ COUNTED_BYTES = 1 << 23          # of text whose n-grams a task counts at once
 SCORED_BYTES = 1 << 19
 PRIOR_PLACES = 200       # how many average places every text starts with, so that short texts aren't judged by a few
 SPREADS = 4.0            # how many 50 % to 95 % quantile distances a text may lie above the median
-HELD_OUT = 4             # one trusted text in so many is kept from the model and sets the thresholds
+HELD_OUT = 2             # one trusted text in so many is kept from the model and sets the thresholds
 FEWEST = 50              # texts that a language's threshold is taken from
 
 
