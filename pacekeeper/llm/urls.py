@@ -8,6 +8,7 @@ one. Both are personalised PageRank.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +23,8 @@ RULES = (
 )
 SERVING_PREFIX = r"^(www|m|blog)\."
 LINK = r"""(?i)\s(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
-DAMPING, STEPS_PER_CHECKPOINT = 0.85, 4
-TOLERANCE = 1e-5   # largest change of a score between two checkpoints at which propagation ends
+DAMPING, STEPS = 0.85, 6
+TOLERANCE = 1e-5   # of scores, at which propagation ends
 DISTRUST_THRESHOLD = 0.5
 
 
@@ -67,28 +68,61 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Personalised PageRank of two kinds in one pass over the links.
 
     ``seeds`` has ``host``, ``trust`` and ``distrust`` in [0, 1]. A host's trust is split
-    over the hosts that it links to, its distrust over the hosts that link to it. Steps are
-    repeated until no score changes by more than ``TOLERANCE``.
+    over the hosts that it links to, its distrust over the hosts that link to it. Each round
+    carries what the scores still lack ``STEPS`` links on, keeping every step, and adds the
+    mix of steps that leaves the least lacking (restarted GMRES). That takes far fewer
+    rounds than adding each step as it is. Rounds end when the norm of what is lacking is
+    below ``TOLERANCE``; only sums over all hosts reach the driver.
     """
-    steps = links.select(F.lit("trust").alias("kind"), F.col("host").alias("src"), F.col("to").alias("dst")).union(
+    moves = links.select(F.lit("trust").alias("kind"), F.col("host").alias("src"), F.col("to").alias("dst")).union(
         links.select(F.lit("distrust"), "to", "host"))
-    degree = steps.groupBy("kind", "src").agg(F.count("*").alias("degree"))
-    steps = checkpointed(steps.join(degree, ["kind", "src"]))
-    start = checkpointed(seeds.select("host", F.explode(F.create_map(
-        F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "seed")).where("seed > 0").select(
-            "kind", "host", (F.col("seed") * (1 - DAMPING)).alias("score")))
-    score, change = start, 1.0
-    while change > TOLERANCE * (1 - DAMPING):
-        before = score
-        for _ in range(STEPS_PER_CHECKPOINT):
-            moved = steps.join(score.withColumnRenamed("host", "src"), ["kind", "src"]).select(
-                "kind", F.col("dst").alias("host"), (F.col("score") * DAMPING / F.col("degree")).alias("score"))
-            score = moved.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        score = checkpointed(score)
-        change = score.union(before.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(
-            F.abs(F.sum("score")).alias("change")).agg(F.max("change")).first()[0] or 0.0
-    kind = lambda name: F.sum(F.when(F.col("kind") == name, F.col("score")).otherwise(0.0)) / (1 - DAMPING)
-    return score.groupBy("host").agg(kind("trust").alias("trust"), kind("distrust").alias("distrust"))
+    degree = moves.groupBy("kind", "src").agg(F.count("*").alias("degree"))
+    start = seeds.select("host", F.explode(F.create_map(
+        F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "s0")).where("s0 > 0")
+    # every host also moves to itself, which carries its earlier steps along
+    stays = moves.select("kind", F.col("dst").alias("src")).union(moves.select("kind", "src")).union(
+        start.select("kind", "host")).distinct()
+    moves = checkpointed(
+        moves.join(degree, ["kind", "src"]).select("kind", "src", "dst", (DAMPING / F.col("degree")).alias("share"))
+        .union(stays.select("kind", "src", "src", F.lit(None).cast("double"))))
+    state = start.select("kind", "host", F.lit(0.0).alias("score"), "s0")
+    steps = [f"s{k}" for k in range(STEPS + 1)]
+    pairs = [(a, b) for a in range(STEPS + 1) for b in range(a, STEPS + 1)]
+    lacking = True
+    while lacking:
+        for k in range(STEPS):
+            kept = [F.when(F.col("share").isNull(), F.col(c)).otherwise(0.0).alias(c) for c in ["score", *steps[:k + 1]]]
+            moved = moves.join(state.withColumnRenamed("host", "src"), ["kind", "src"]).select(
+                "kind", F.col("dst").alias("host"), *kept,
+                F.coalesce(F.col(steps[k]) * F.col("share"), F.lit(0.0)).alias(steps[k + 1]))
+            state = moved.groupBy("kind", "host").agg(*[F.sum(c).alias(c) for c in ["score", *steps[:k + 2]]])
+        state = checkpointed(state)
+        products = state.groupBy("kind").agg(*[F.sum(F.col(steps[a]) * F.col(steps[b])) for a, b in pairs]).collect()
+        lacking, score, rest = False, F.col("score"), F.col("s0")
+        for kind, *sums in products:
+            weights, left = best_mix(dict(zip(pairs, sums)))
+            lacking |= left > TOLERANCE * (1 - DAMPING)
+            of_kind = lambda value: F.when(F.col("kind") == kind, value).otherwise(0.0)
+            score += of_kind(sum(w * F.col(steps[k]) for k, w in enumerate(weights)))
+            rest -= of_kind(sum(w * (F.col(steps[k]) - F.col(steps[k + 1])) for k, w in enumerate(weights)))
+        state = state.select("kind", "host", score.alias("score"), rest.alias("s0"))
+    kind = lambda name: F.greatest(F.sum(F.when(F.col("kind") == name, F.col("score")).otherwise(0.0)), F.lit(0.0))
+    return state.groupBy("host").agg(kind("trust").alias("trust"), kind("distrust").alias("distrust"))
+
+
+def best_mix(products: dict[tuple[int, int], float]) -> tuple[list[float], float]:
+    """Weights of the steps that leave the least lacking, and the norm of that.
+
+    ``products`` holds the scalar product of each two steps. Adding a step to the scores
+    takes it from what they lack, and adds the next step to it.
+    """
+    gram = np.zeros((STEPS + 1, STEPS + 1))
+    for (a, b), value in products.items():
+        gram[a, b] = gram[b, a] = value
+    taken = np.eye(STEPS + 1)[:, :-1] - np.eye(STEPS + 1, k=-1)[:, :-1]
+    weights = np.linalg.lstsq(taken.T @ gram @ taken, taken.T @ gram[:, 0], rcond=1e-13)[0]
+    left = np.eye(STEPS + 1)[0] - taken @ weights
+    return weights.tolist(), float(np.sqrt(max(left @ gram @ left, 0.0)))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = DISTRUST_THRESHOLD) -> DataFrame:
