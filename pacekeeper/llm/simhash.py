@@ -55,16 +55,17 @@ def simhash(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and signed 64-bit ``fingerprint`` of every row of ``docs``."""
+    """``doc_id``, ``text_hash`` and signed 64-bit ``fingerprint`` of every row of ``docs``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([simhash(t.as_buffer().to_pybytes(), shingle_words)
-                               for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+                               for t in batch.column(2)], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(prints.view(np.int64))],
+                                             ["doc_id", "text_hash", "fingerprint"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
-    return rows.mapInArrow(in_slices(run), "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text_or_empty()).alias("text_hash"),
+                       text_or_empty().cast("binary").alias("text"))
+    return rows.mapInArrow(in_slices(run), "doc_id long, text_hash long, fingerprint long")
 
 
 def _remainder(words: np.ndarray) -> np.ndarray:
@@ -148,22 +149,27 @@ def links(prints: DataFrame, largest_bucket: int = 32) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
-    Returns one row per row of ``docs``: ``doc_id``, ``fingerprint`` (16 hex digits) and
-    ``component_id``, the smallest ``doc_id`` of the group. Null texts count as empty;
+    Returns one row per row of ``docs``: ``doc_id``, ``fingerprint`` (16 hex digits),
+    ``component_id``, the smallest ``doc_id`` of the group, ``text_hash`` (the text's
+    ``xxhash64``) and ``is_first``, true for one pair of ``doc_id`` and text in each group
+    and for all rows that repeat it. Null texts count as empty;
     empty texts share fingerprint 0 and so form one group. Rows that repeat a ``doc_id``
     each get their own text's group; a null ``doc_id`` never names a group unless all ids
     in it are null.
     """
     printed = checkpointed(fingerprints(docs, shingle_words))
-    classes = checkpointed(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    classes = checkpointed(printed.groupBy("fingerprint").agg(
+        F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")).alias("first_row")))
     groups = connected_components(links(classes)).select(
         F.col("node").alias("fingerprint"), "component")
     linked = classes.join(groups, "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = linked.join(names, "component").select("fingerprint", "component_id")
+        "fingerprint", "first_row", F.coalesce("component", "fingerprint").alias("component"))
+    names = linked.groupBy("component").agg(F.min("first_row").alias("first"))
+    named = linked.join(names, "component").select(
+        "fingerprint", F.col("first.doc_id").alias("component_id"), F.col("first.text_hash").alias("first_text"))
     return printed.join(named, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_hash",
+        (F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("first_text"))).alias("is_first"))
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,22 +65,22 @@ def as_text(sketched: Column) -> Column:
 
 
 def successors(rows: DataFrame) -> DataFrame:
-    """For each ``doc_id``, the next smaller one as ``next_id``; the smallest gets the largest.
+    """For each distinct ``key``, the next smaller one as ``next_key``; the smallest gets the largest.
 
-    Ids are dealt into ranges and each range is put in order by itself. Between ranges only
-    the largest id of each one matters: one row per range, in one small window.
+    Keys are dealt into ranges and each range is put in order by itself. Between ranges only
+    the largest key of each one matters: one row per range, in one small window.
     """
-    dealt = checkpointed(rows.repartitionByRange(F.col("doc_id").desc()).withColumn(
+    dealt = checkpointed(rows.repartitionByRange(F.col("key").desc()).withColumn(
         "part", F.spark_partition_id()))
-    heads = dealt.groupBy("part").agg(F.max("doc_id").alias("head"))
+    heads = dealt.groupBy("part").agg(F.max("key").alias("head"))
     order = Window.orderBy("part")
     following = heads.select("part", F.coalesce(
         F.lead("head").over(order),
         F.max("head").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
     ).alias("following"))
-    within = F.lead("doc_id").over(Window.partitionBy("part").orderBy(F.col("doc_id").desc()))
+    within = F.lead("key").over(Window.partitionBy("part").orderBy(F.col("key").desc()))
     return dealt.withColumn("within", within).join(following, "part").select(
-        *rows.columns, F.coalesce("within", "following").alias("next_id"))
+        *rows.columns, F.coalesce("within", "following").alias("next_key"))
 
 
 def edited_text_likeness(docs: DataFrame) -> DataFrame:
@@ -90,16 +90,19 @@ def edited_text_likeness(docs: DataFrame) -> DataFrame:
     many (or all) of the document with the next smaller ``doc_id``. ``near_edited`` and
     ``near_next`` compare the document's sketch with those of its edited text and of that
     next document. Null texts count as empty; rows without ``doc_id`` have no place in the
-    order and are left out.
+    order and are left out. Different texts under one ``doc_id`` follow each other by their
+    hash. Rows that repeat both are one document in the order, with a result for each row.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).where("doc_id IS NOT NULL")
-    pairs = successors(texts.select("doc_id", F.char_length("text").alias("n_chars")))
-    wanted = pairs.select(F.col("doc_id").alias("for_id"), "n_chars", F.col("next_id").alias("doc_id"))
-    given = texts.join(wanted, "doc_id").select(
-        F.col("for_id").alias("doc_id"), "n_chars", sketch(F.col("text")).alias("next_sketch"),
-        F.expr("substring(text, 1, n_chars div 3)").alias("head"))
-    edited = texts.join(given, "doc_id").select(
-        "doc_id", F.col("n_chars").cast("long"), "next_sketch", sketch(F.col("text")).alias("own"),
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
+    texts = docs.select(key.alias("key"), text_or_empty().alias("text")).where("key.doc_id IS NOT NULL")
+    pairs = successors(texts.select("key", F.char_length("text").alias("n_chars")).distinct())
+    wanted = pairs.select(F.col("key").alias("for_key"), "n_chars", F.col("next_key").alias("key"))
+    given = texts.join(wanted, "key").groupBy(F.col("for_key").alias("key"), "n_chars").agg(
+        F.first("text").alias("next_text")).select(
+            "key", "n_chars", sketch(F.col("next_text")).alias("next_sketch"),
+            F.expr("substring(next_text, 1, n_chars div 3)").alias("head"))
+    edited = texts.join(given, "key").select(
+        "key.doc_id", F.col("n_chars").cast("long"), "next_sketch", sketch(F.col("text")).alias("own"),
         F.concat(F.expr("substring(text, 1, n_chars - n_chars div 3)"), "head").alias("edited"))
     compared = edited.select("doc_id", "n_chars", "next_sketch", "own", F.sha2(F.col("edited").cast("binary"), 256)
                              .alias("edited_sha256"), sketch(F.col("edited")).alias("changed"))
