@@ -5,10 +5,10 @@ Each stage takes all documents that the one before kept and returns documents ag
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacekeeper.llm.common import broadcast_if_small, read_text_table
+from pacekeeper.llm.common import broadcast_if_small, checkpointed, read_text_table
 from pacekeeper.llm.contamination import benchmark_matches
 from pacekeeper.llm.mixing import mix_documents
 from pacekeeper.llm.personal_data import redact
@@ -18,9 +18,12 @@ from pacekeeper.session import fresh_folder
 from pacekeeper.sources.tables import table_path
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``ids``."""
-    return docs.join(broadcast_if_small(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+def held_in(docs: DataFrame, rows: DataFrame) -> tuple[DataFrame, Column]:
+    """``rows`` ready to be joined with ``docs``, and the condition: same ``doc_id`` and text."""
+    listed = broadcast_if_small(rows.select(
+        F.col("doc_id").alias("listed_id"), F.col("text_hash").alias("listed_text")).distinct())
+    return listed, docs["doc_id"].cast("long").eqNullSafe(listed["listed_id"]) & (
+        F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit(""))) == listed["listed_text"])
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,14 +32,30 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop near-duplicates: of each group, the document with the smallest id stays."""
-    groups = near_duplicate_groups(docs, shingle_words=3)
-    return without(docs, groups.where("doc_id != component_id"))
+    """Drop near-duplicates: of each group, the document with the smallest id stays.
+
+    Texts without words form one group. Of different texts under that smallest id one stays,
+    and so does one of rows that repeat both id and text. Rows without id stay only where
+    their whole group has none.
+    """
+    groups = checkpointed(near_duplicate_groups(docs, shingle_words=3).select("doc_id", "text_hash", "is_first"))
+    lesser, same = held_in(docs, groups.where("NOT is_first"))
+    kept = docs.join(lesser, same, "left_anti")
+    repeated, same = held_in(kept, groups.where("is_first").groupBy("doc_id", "text_hash").agg(
+        F.count("*").alias("n")).where("n > 1"))
+    return kept.join(repeated, same, "left_anti").union(
+        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    return without(docs, benchmark_matches(docs, read_text_table(spark, tables_dir, "benchmark")))
+    """Drop documents that hold a benchmark item of five words or more.
+
+    Shorter items occur in ordinary text and don't count. Null and empty texts stay; of
+    several texts under one id only those with an item go.
+    """
+    found = benchmark_matches(docs, read_text_table(spark, tables_dir, "benchmark")).where("item_words >= 5")
+    listed, same = held_in(docs, found)
+    return docs.join(listed, same, "left_anti")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
