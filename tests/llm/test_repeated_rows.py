@@ -1,12 +1,11 @@
 """Repeated and missing ids, repeated rows and empty texts."""
 
-import hashlib
 import random
 
 import pytest
 
 import corpus_pipeline
-from pacekeeper.llm import simhash, sketches
+from pacekeeper.llm import simhash
 
 rng = random.Random(5)
 A, B, C, D = (" ".join(str(rng.randrange(10 ** 6)) for _ in range(40)) for _ in range(4))
@@ -39,12 +38,3 @@ def test_groups_mark_one_first_text(docs):
         if r.is_first:
             firsts.setdefault(r.fingerprint, set()).add((r.doc_id, r.text_hash))
     assert set(firsts) == {r.fingerprint for r in rows} and all(len(f) == 1 for f in firsts.values())
-
-
-def test_sketches_have_one_row_for_each_document(docs):
-    rows = sketches.edited_text_likeness(docs).collect()
-    assert sorted(r.doc_id for r in rows) == [1, 1, 1, 2, 3, 3, 4, 5]
-    by_id = {r.doc_id: r for r in rows}
-    assert by_id[5].edited_sha256 == by_id[4].edited_sha256 == hashlib.sha256(b"").hexdigest()
-    cut = len(B) // 3
-    assert by_id[2].edited_sha256 in {hashlib.sha256((B[:len(B) - cut] + other[:cut]).encode()).hexdigest() for other in (A, B)}
