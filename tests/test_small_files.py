@@ -7,11 +7,20 @@ import os
 
 from pyspark.sql import functions as F
 
-from pacekeeper.sources.staged import write_small_files
+from pacekeeper.plans.extract import ExtractionFolders, write_staging
+from pacekeeper.schemas import ACTIVITY, ACTIVITY_COLUMNS
+from pacekeeper.sources.staged import read_staging_folder, staged_file_schema, write_small_files
+from pacekeeper.streaming.file_load import staged_file_stream
 
 START = dt.datetime(2024, 3, 1, 8, tzinfo=dt.timezone.utc)
 
 
+def activities(spark, *keys):
+    """Rows from (id, athlete)."""
+    given = [{"id": i, "athlete_id": athlete, "distance": 1.5, "start_datetime": START} for i, athlete in keys]
+    return spark.createDataFrame([tuple(row.get(c) for c in ACTIVITY_COLUMNS) for row in given], ACTIVITY)
+
+
 def test_each_name_becomes_one_whole_file(spark, tmp_path):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)     # files go on over several batches
     try:
@@ -24,3 +33,27 @@ def test_each_name_becomes_one_whole_file(spark, tmp_path):
     assert {os.stat(tmp_path / "out/in" / name).st_mtime for name in "012"} == {START.timestamp()}
     assert [sorted(r.id for r in spark.read.parquet(f"{tmp_path}/out/in/{name}").collect()) for name in "012"] == [
         [0, 1, 2, 3, 4], [5, 6, 7, 8, 9], [10]]
+
+
+def test_staging_is_the_same_however_it_is_written(spark, tmp_path):
+    rows = activities(spark, *[(i, 7 if i < 40 else i) for i in range(60)]).withColumn("batch", F.lit("activity_a b"))
+    found = []
+    for root in (f"{tmp_path}/by_spark", f"file:{tmp_path}/by_tasks"):
+        folders = ExtractionFolders.under(root)
+        write_staging(rows, folders)
+        staged = read_staging_folder(spark, folders.staging)
+        assert staged.select("batch_file").distinct().count() == 21
+        found.append(sorted(tuple(r) for r in staged.select("batch_file", "id", "athlete_id", "distance").collect()))
+    assert found[0] == found[1]
+    assert spark.read.schema(staged_file_schema()).parquet(folders.staging).first().start_datetime == START.replace(tzinfo=None)
+
+
+def test_long_file_lists_are_looked_up_in_few_tasks(spark, tmp_path):
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    spark.conf.unset(key)
+    staged_file_stream(spark, str(tmp_path))
+    assert int(spark.conf.get(key)) == 4 * spark.sparkContext.defaultParallelism
+    spark.conf.set(key, "123")
+    staged_file_stream(spark, str(tmp_path))
+    assert spark.conf.get(key) == "123"
+    spark.conf.unset(key)
