@@ -43,6 +43,7 @@ from pacekeeper.operators.incremental import not_stored_incremental
 from pacekeeper.schemas import ACTIVITY, ACTIVITY_COLUMNS, CURSOR_LOG
 from pacekeeper.session import fresh_folder
 from pacekeeper.sources.id_register import IdRegister
+from pacekeeper.sources.staged import partition_value, write_small_files
 from pacekeeper.sources.tables import read_table, stream_table
 
 log = logging.getLogger(__name__)
@@ -113,12 +114,19 @@ def write_staging(rows: DataFrame, folders: ExtractionFolders) -> None:
 
     Range partitioning on (athlete, id) gives each task a contiguous run of athletes: a
     small athlete's batch lands in one file, a hot athlete is split by id over several
-    tasks, and all tasks write in parallel.
+    tasks, and all tasks write in parallel. In a folder named as ``file:`` the tasks write the
+    files themselves, which is many times faster for small ones.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (rows.select(*[c for c in ACTIVITY_COLUMNS if c != "athlete_id"], "athlete_id", "batch")
-     .repartitionByRange(parts, "athlete_id", "id")
-     .write.mode("append").partitionBy("athlete_id", "batch").parquet(folders.staging))
+    placed = (rows.select(*[c for c in ACTIVITY_COLUMNS if c != "athlete_id"], "athlete_id", "batch")
+              .repartitionByRange(parts, "athlete_id", "id"))
+    if not folders.staging.startswith("file:"):
+        placed.write.mode("append").partitionBy("athlete_id", "batch").parquet(folders.staging)
+        return
+    file = F.concat(F.lit("athlete_id="), partition_value(F.col("athlete_id").cast("string")), F.lit("/batch="),
+                    partition_value(F.col("batch")), F.format_string("/part-%05d.parquet", F.spark_partition_id()))
+    write_small_files(placed.withColumn("file", file).drop("athlete_id", "batch").sortWithinPartitions("file"),
+                      folders.staging)
 
 
 def new_run_id() -> int:
