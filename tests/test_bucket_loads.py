@@ -67,6 +67,13 @@ def test_events_load_only_the_files_they_name(spark, bucket, tmp_path):
     assert sorted(r.id for r in store.read().collect()) == [1, 2, 2, 3]
 
 
+def test_the_report_does_not_open_the_files_again(spark, bucket, tmp_path):
+    events = spark.createDataFrame([(1, "b", "athlete=7/run=1/a.parquet", 1, 1, START)], FILE_EVENT)
+    report = load.load_event_files(ActivityStore(spark, str(tmp_path / "table")), events, bucket)
+    (tmp_path / "bucket").rename(tmp_path / "moved")
+    assert [tuple(r)[2:] for r in report.collect()] == [(3, 3, "loaded")]
+
+
 def test_only_named_files_are_read(spark, bucket):
     rows, existing = read_named_files(spark, bucket, ["athlete=7/run=1/a.parquet", "gone.parquet"])
     assert existing == ["athlete=7/run=1/a.parquet"] and [f.split("/")[-1] for f in rows.inputFiles()] == ["a.parquet"]
