@@ -43,7 +43,7 @@ from pacekeeper.operators.incremental import not_stored_incremental
 from pacekeeper.schemas import ACTIVITY, ACTIVITY_COLUMNS, CURSOR_LOG
 from pacekeeper.session import fresh_folder
 from pacekeeper.sources.id_register import IdRegister
-from pacekeeper.sources.staged import partition_value, write_small_files
+from pacekeeper.sources.staged import partition_value, small_files
 from pacekeeper.sources.tables import read_table, stream_table
 
 log = logging.getLogger(__name__)
@@ -61,11 +61,13 @@ class ExtractionFolders:
     quarantine: str
     seen: str
     landed: str
+    staged_files: str
 
     @classmethod
     def under(cls, root: str) -> "ExtractionFolders":
         root = root.rstrip("/")
-        return cls(*[f"{root}/{name}" for name in ("staging", "cursors", "quarantine", "seen_ids", "landed_files")])
+        return cls(*[f"{root}/{name}" for name in ("staging", "cursors", "quarantine", "seen_ids", "landed_files",
+                                                  "staged_files")])
 
     def register(self, spark: SparkSession) -> IdRegister:
         return IdRegister(spark, self.seen, SEEN)
@@ -115,7 +117,8 @@ def write_staging(rows: DataFrame, folders: ExtractionFolders) -> None:
     Range partitioning on (athlete, id) gives each task a contiguous run of athletes: a
     small athlete's batch lands in one file, a hot athlete is split by id over several
     tasks, and all tasks write in parallel. In a folder named as ``file:`` the tasks write the
-    files themselves, which is many times faster for small ones.
+    files themselves, which is many times faster for small ones, and their names are then added to
+    the table ``staged_files``, from which a loader knows them without listing the staging folder.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = (rows.select(*[c for c in ACTIVITY_COLUMNS if c != "athlete_id"], "athlete_id", "batch")
@@ -125,8 +128,9 @@ def write_staging(rows: DataFrame, folders: ExtractionFolders) -> None:
         return
     file = F.concat(F.lit("athlete_id="), partition_value(F.col("athlete_id").cast("string")), F.lit("/batch="),
                     partition_value(F.col("batch")), F.format_string("/part-%05d.parquet", F.spark_partition_id()))
-    write_small_files(placed.withColumn("file", file).drop("athlete_id", "batch").sortWithinPartitions("file"),
-                      folders.staging)
+    names = small_files(placed.withColumn("file", file).drop("athlete_id", "batch").sortWithinPartitions("file"),
+                        folders.staging)
+    names.hint("rebalance").write.mode("append").parquet(folders.staged_files)
 
 
 def new_run_id() -> int:

@@ -2,9 +2,11 @@
 activity table, and each load refreshes the summary.
 
 Two streaming queries share the deployment's folders: the message stream runs
-extraction passes into the staging folder; the staging folder is itself a file stream
+extraction passes into the staging folder; the staged files are themselves a stream
 that the loader appends from, insert-if-absent, refreshing the summary after every
-non-empty batch. Both keep checkpoints, so the pair survives restarts.
+non-empty batch. Both keep checkpoints, so the pair survives restarts. In a deployment named as
+``file:`` the loader follows the table of staged files' names, which a pass adds to once its files
+are complete; elsewhere it watches the staging folder.
 """
 
 from __future__ import annotations
@@ -49,7 +51,10 @@ def start_elt(spark: SparkSession, messages: DataFrame,
     running them as one scheduled job. Otherwise both keep running, also from an empty
     deployment. ``read_landed`` returns the stream of raw records, ``read_cursors`` the cursor
     log given from elsewhere."""
-    staging = deployment.folders.staging
+    staging, names = deployment.folders.staging, None
+    if staging.startswith("file:"):
+        names = deployment.folders.staged_files
+        spark.createDataFrame([], "file string").write.mode("ignore").parquet(names)
     spark.createDataFrame([], staging_folder_schema()).write.mode("ignore").partitionBy(
         "athlete_id", "batch").parquet(staging)
     extract_q = start_triggered_extraction(
@@ -61,7 +66,7 @@ def start_elt(spark: SparkSession, messages: DataFrame,
     load_q = start_file_load_stream(
         spark, staging, store, f"{deployment.root}/checkpoints/load",
         summary_root=deployment.summary, load_log_path=f"{deployment.root}/load_log",
-        available_now=available_now, processing_time=processing_time)
+        available_now=available_now, processing_time=processing_time, staged_files=names)
     return extract_q, load_q
 
 

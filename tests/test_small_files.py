@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from pacekeeper.plans.extract import ExtractionFolders, write_staging
 from pacekeeper.schemas import ACTIVITY, ACTIVITY_COLUMNS
-from pacekeeper.sources.staged import read_staging_folder, staged_file_schema, write_small_files
+from pacekeeper.sources.activity_store import ActivityStore
+from pacekeeper.sources.staged import read_small_files, read_staging_folder, staged_file_schema, write_small_files
+from pacekeeper.streaming import file_load
 from pacekeeper.streaming.file_load import staged_file_stream
 
 START = dt.datetime(2024, 3, 1, 8, tzinfo=dt.timezone.utc)
@@ -57,3 +59,26 @@ def test_long_file_lists_are_looked_up_in_few_tasks(spark, tmp_path):
     staged_file_stream(spark, str(tmp_path))
     assert spark.conf.get(key) == "123"
     spark.conf.unset(key)
+
+
+def test_staged_files_are_read_by_name(spark, tmp_path):
+    rows = activities(spark, *[(i, 7 if i < 40 else i) for i in range(60)], (60, None)).withColumn("batch", F.lit("a b%c"))
+    folders = ExtractionFolders.under(f"file:{tmp_path}/deploy")
+    write_staging(rows, folders)
+    names = spark.read.parquet(folders.staged_files)
+    got = read_small_files(names, folders.staging)
+    assert sorted(map(str, got.select(*ACTIVITY_COLUMNS).collect())) == sorted(
+        map(str, read_staging_folder(spark, folders.staging).select(*ACTIVITY_COLUMNS).collect()))
+    assert got.select("batch_file").distinct().count() == 22
+    written = {int(os.stat(tmp_path / "deploy/staging" / r.file).st_mtime) for r in names.collect()}
+    assert {int(r[0]) for r in got.select(F.col("arrived_at").cast("double")).collect()} == written
+
+
+def test_a_batch_of_many_small_files_is_loaded_in_few_partitions(spark, tmp_path, monkeypatch):
+    seen, kept = [], file_load.earliest_file_rows
+    monkeypatch.setattr(file_load, "earliest_file_rows",
+                        lambda rows, order: seen.append(rows.rdd.getNumPartitions()) or kept(rows, order))
+    batch = activities(spark, *[(i, i) for i in range(100)]).repartition(300).select(
+        "*", F.lit("a").alias("batch_file"), F.lit(START).alias("arrived_at"))
+    assert file_load.load_micro_batch(ActivityStore(spark, f"{tmp_path}/store"), batch, 0) == 100
+    assert seen[0] <= 2 * spark.sparkContext.defaultParallelism
