@@ -6,12 +6,12 @@ One pass serves every athlete at once:
    that an earlier pass has already seen in a fetch at least as late;
 2. of these, the ones that start after their athlete's cursor (the given cursor log plus
    cursors this package saved);
-3. invalid records go to a quarantine table with their violated fields;
-4. valid records are flattened and those whose id is stored or was staged before dropped;
-5. the new rows are fixed once, then staged as one labelled batch folder per athlete
+3. valid records are flattened and those whose id is stored or was staged before dropped;
+4. the new rows are fixed once, then staged as one labelled batch folder per athlete
    (``athlete_id=<id>/batch=activity_<latest end>_<run id>``), several part files
    for a big athlete, so no athlete's rows funnel through one task;
-6. only after the staging write succeeded, each athlete's cursor advances to the ISO
+5. invalid records go to a quarantine table with their violated fields;
+6. only after both writes succeeded, each athlete's cursor advances to the ISO
    text of the latest end time it staged. Athletes with no new row, or no end time,
    keep their cursor and get no cursor row;
 7. last, the register of seen ids takes in the pass: per id its latest fetch and whether
@@ -93,9 +93,10 @@ def staged_ids(spark: SparkSession, folders: ExtractionFolders) -> DataFrame:
     return folders.register(spark).read().where("staged").select("id")
 
 
-def not_seen(records: DataFrame, register: IdRegister) -> DataFrame:
-    """Each id's latest record, unless the id was staged or seen in a fetch at least as late."""
-    known = register.rows_for(records).groupBy("id").agg(
+def not_seen(records: DataFrame, ids: DataFrame, register: IdRegister) -> DataFrame:
+    """Each id's latest record, unless the id was staged or seen in a fetch at least as late.
+    ``ids`` holds the ids of ``records``."""
+    known = register.rows_for(ids).groupBy("id").agg(
         F.max("fetched_at").alias("__seen_at"), F.max("staged").alias("__staged"))
     news = F.col("__seen_at").isNull() | (~F.col("__staged") & (F.col("fetched_at") > F.col("__seen_at")))
     return dedup.current_records(records).join(known, "id", "left").where(news).select(*records.columns)
@@ -156,13 +157,13 @@ def extraction_pass(spark: SparkSession, landed: DataFrame, cursor_log: DataFram
     run_id = run_id or new_run_id()
     cursors = cursor.current_cursors(saved_cursor_log(spark, folders, cursor_log))
     register = folders.register(spark)
-    fetched = cursor.after_cursor(not_seen(landed, register), cursors)
+    # Read several times, so that the landed records themselves are not.
+    latest = landed.groupBy("id").agg(F.max("fetched_at").alias("fetched_at")).persist()
+    fetched = cursor.after_cursor(not_seen(landed, latest, register), cursors)
 
     if on_invalid == "fail":
         fetched = validate.fail_on_violation(fetched)
     valid, rejected = validate.split_valid_rejected(fetched.checkpoint(eager=True))
-    quarantine_rejected(spark, rejected, folders, run_id)
-
     fixed = not_stored_incremental(flatten.flatten_activities(valid), table).checkpoint(eager=True)
 
     per_athlete = fixed.groupBy("athlete_id").agg(
@@ -174,10 +175,13 @@ def extraction_pass(spark: SparkSession, landed: DataFrame, cursor_log: DataFram
                  F.lit(f"_{run_id}")).alias("batch"),
     ).checkpoint(eager=True)
 
-    if batches.isEmpty():
+    nothing_new = batches.isEmpty()
+    if not nothing_new:
+        write_staging(fixed.join(batches.select("athlete_id", "batch"), "athlete_id"), folders)
+    quarantine_rejected(spark, rejected, folders, run_id)      # while a loader already takes the staged files
+    if nothing_new:
         log.info("extraction run %d: no new rows, nothing staged", run_id)
     else:
-        write_staging(fixed.join(batches.select("athlete_id", "batch"), "athlete_id"), folders)
         if after_staging is not None:
             after_staging(run_id)
         previous = cursors.select("athlete_id", F.col("cursor_text").alias("previous"))
@@ -189,9 +193,9 @@ def extraction_pass(spark: SparkSession, landed: DataFrame, cursor_log: DataFram
                     .where(~F.col("last_activity_dt").eqNullSafe(F.col("previous")))
                     .drop("previous"))
         advanced.write.mode("append").parquet(folders.cursors)
-    latest = landed.groupBy("id").agg(F.max("fetched_at").alias("fetched_at"))
     register.add(latest.join(fixed.select("id", F.lit(True).alias("new")), "id", "left").select(
         "id", "fetched_at", F.col("new").isNotNull().alias("staged")))
+    latest.unpersist()
     return ExtractionResult(run_id, fixed.select(*ACTIVITY_COLUMNS), batches, cursors)
 
 

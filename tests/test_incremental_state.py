@@ -83,6 +83,27 @@ def test_small_lookup_reads_only_its_buckets(spark, tmp_path):
     assert register.read().count() == 500 and sorted(r.id for r in register.rows_for(spark.range(2)).collect()) == [0, 1]
 
 
+def test_register_looks_up_all_additions_at_once(spark, tmp_path):
+    register = IdRegister(spark, str(tmp_path / "ids"), extract.SEEN)
+    rows = spark.range(2000).select("id", F.lit(at(1)).alias("fetched_at"), F.lit(True).alias("staged"))
+
+    def jobs(group):
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            register.read()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    register.add(rows.limit(0))
+    assert register.read().count() == register.rows_for(rows).count() == 0
+    register.add(rows)
+    once = jobs("one addition")
+    register.add(rows)
+    register.add(rows)
+    assert jobs("three additions") == once and register.read().count() == 6000
+
+
 def test_stopped_append_is_invisible_and_runs_again_whole(spark, tmp_path):
     store = ActivityStore(spark, str(tmp_path / "appends"))
     store.append_if_absent(activities(spark, [1, 2]))
